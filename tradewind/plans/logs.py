@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.text import percent_decode, url_host
+from tradewind.functions.duckdb_sql import LOG_RECORDS_CTE as _R
 from tradewind.functions.times import floor_instant, log_file_hour, utc_day
 from tradewind.operators.access_log import (
     access_log_records,
@@ -385,3 +386,121 @@ def approx_host_uris(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_distinct_uris_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_host_uris(_lines(spark, tables_dir))
+
+
+# --- the same reports restated in DuckDB SQL, as independent checks ----------------------
+
+
+
+CLIENT_IP_COUNTS_DUCKDB = f"""WITH {_R}
+SELECT f[5] AS cIp, count(*) AS count FROM records GROUP BY 1"""
+
+TOP_CLIENT_IPS_DUCKDB = CLIENT_IP_COUNTS_DUCKDB + "\nORDER BY count DESC, cIp LIMIT 10"
+
+ACCESS_LOG_RECORDS_DUCKDB = f"""WITH {_R}
+SELECT f[1] || f[2] AS dateTime, """ + ", ".join(
+    f"f[{i + 3}] AS {name}" for i, name in enumerate(
+        ["xEdgeLocation", "scBytes", "cIp", "csMethod", "csHost", "csUriStem", "scStatus", "csReferer",
+         "csUserAgent", "csUriQuery", "csCookie", "xEdgeResultType", "xEdgeRequestId", "xHostHeader",
+         "csProtocol", "csBytes", "timeTaken", "xForwardedFor", "sslProtocol", "sslCipher",
+         "xEdgeResponseResultType", "csProtocolVersion"])
+) + " FROM records"
+
+REJECTED_LINES_DUCKDB = """
+WITH l AS (SELECT log_file, line_no, value,
+                  len(string_split(regexp_replace(value, '\\t+$', ''), chr(9))) AS n FROM edge_log_lines)
+SELECT log_file, line_no,
+       CASE WHEN starts_with(value, '#') THEN 'comment' WHEN value = '' THEN 'blank' ELSE 'field_count' END AS reason,
+       CASE WHEN starts_with(value, '#') THEN NULL ELSE n END AS field_count
+FROM l WHERE starts_with(value, '#') OR value = '' OR n <> 24"""
+
+HOURLY_EDGE_TRAFFIC_DUCKDB = f"""WITH {_R}
+SELECT f[3] AS edge_location, date_trunc('hour', ts) AS hour, count(*) AS requests,
+       coalesce(sum(sc_bytes_n), 0) AS sc_bytes, coalesce(sum(cs_bytes_n), 0) AS cs_bytes
+FROM records WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_STATUS_CLASSES_DUCKDB = f"""WITH {_R},
+c AS (SELECT CAST(ts AS DATE) AS day,
+             CASE WHEN regexp_full_match(f[9], '[2-5][0-9][0-9]') THEN substr(f[9], 1, 1) || 'xx' ELSE 'other' END
+               AS status_class
+      FROM records WHERE ts IS NOT NULL)
+SELECT day, status_class, count(*) AS requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM c GROUP BY 1, 2"""
+
+EDGE_CACHE_RATIOS_DUCKDB = f"""WITH {_R}
+SELECT f[3] AS edge_location, count(*) AS requests,
+       count(*) FILTER (WHERE f[14] IN ('Hit', 'RefreshHit')) AS hits,
+       count(*) FILTER (WHERE f[14] = 'Error') AS errors,
+       count(*) FILTER (WHERE f[14] IN ('Hit', 'RefreshHit')) / count(*) AS hit_ratio,
+       count(*) FILTER (WHERE f[14] = 'Error') / count(*) AS error_ratio
+FROM records GROUP BY 1"""
+
+URI_STEMS_BY_BYTES_DUCKDB = f"""WITH {_R}
+SELECT f[8] AS uri_stem, coalesce(sum(sc_bytes_n), 0) AS sc_bytes, count(*) AS requests
+FROM records GROUP BY 1 ORDER BY sc_bytes DESC, uri_stem LIMIT 20"""
+
+DAILY_CLIENT_USAGE_DUCKDB = f"""WITH {_R}
+SELECT f[5] AS client_ip, CAST(ts AS DATE) AS day, count(*) AS requests,
+       coalesce(sum(sc_bytes_n), 0) AS sc_bytes, coalesce(sum(cs_bytes_n), 0) AS cs_bytes,
+       count(*) FILTER (WHERE starts_with(f[9], '4') OR starts_with(f[9], '5')) AS errors
+FROM records WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+REFERRING_HOSTS_DUCKDB = f"""WITH {_R},
+h AS (SELECT lower(regexp_extract(f[10], '://([^/?:]*)', 1)) AS host FROM records WHERE contains(f[10], '://'))
+SELECT host, count(*) AS requests FROM h GROUP BY 1 ORDER BY requests DESC, host LIMIT 20"""
+
+BURSTING_CLIENTS_DUCKDB = f"""WITH {_R},
+t AS (SELECT f[5] AS client_ip, date_trunc('hour', ts) AS hour, f[8] AS uri, f[11] AS agent
+      FROM records WHERE ts IS NOT NULL),
+busy AS (SELECT client_ip, hour, count(*) AS requests, count(DISTINCT uri) AS distinct_uris
+         FROM t GROUP BY 1, 2 HAVING count(*) >= 200),
+a AS (SELECT client_ip, hour, agent, row_number() OVER (PARTITION BY client_ip, hour ORDER BY count(*) DESC, agent) AS rn
+      FROM t GROUP BY 1, 2, 3)
+SELECT b.client_ip, b.hour, b.requests, b.distinct_uris, a.agent AS top_agent
+FROM busy b JOIN a ON a.client_ip = b.client_ip AND a.hour = b.hour AND a.rn = 1"""
+
+FIRST_RECORD_PER_REQUEST_ID_DUCKDB = f"""WITH {_R},
+r AS (SELECT f[15] AS request_id, log_file, line_no, f[5] AS client_ip, f[8] AS uri_stem, f[9] AS status, value,
+             row_number() OVER (PARTITION BY f[15] ORDER BY log_file, line_no) AS rn FROM records)
+SELECT request_id, log_file, line_no, client_ip, uri_stem, status, value FROM r WHERE rn = 1"""
+
+SESSIONS_DUCKDB = f"""WITH {_R},
+t AS (SELECT f[5] AS client_ip, ts, coalesce(sc_bytes_n, 0) AS b FROM records WHERE ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS s
+      FROM t WINDOW w AS (PARTITION BY client_ip ORDER BY ts)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY client_ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT client_ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests, sum(b) AS sc_bytes
+FROM n GROUP BY client_ip, sid"""
+
+EDGE_LATENCY_DUCKDB = f"""WITH {_R},
+v AS (SELECT f[3] AS edge_location, time_taken_s AS v,
+             row_number() OVER (PARTITION BY f[3] ORDER BY time_taken_s) AS rn,
+             count(*) OVER (PARTITION BY f[3]) AS n
+      FROM records WHERE time_taken_s IS NOT NULL)
+SELECT edge_location, max(n) AS samples,
+       min(v) FILTER (WHERE rn >= (50 * n + 99) // 100) AS p50,
+       min(v) FILTER (WHERE rn >= (95 * n + 99) // 100) AS p95,
+       min(v) FILTER (WHERE rn >= (99 * n + 99) // 100) AS p99,
+       max(v) AS max
+FROM v GROUP BY 1"""
+
+LOG_FILE_AUDIT_DUCKDB = """
+WITH l AS (SELECT log_file, line_no, value, string_split(regexp_replace(value, '\\t+$', ''), chr(9)) AS f
+           FROM edge_log_lines),
+c AS (SELECT log_file, line_no, count(*) AS copies,
+             max(CASE WHEN starts_with(value, '#') THEN 1 ELSE 0 END) AS is_comment,
+             max(CASE WHEN NOT starts_with(value, '#') AND len(f) = 24 THEN 1 ELSE 0 END) AS is_record,
+             max(CASE WHEN NOT starts_with(value, '#') AND len(f) = 24
+                       AND try_strptime(trim(f[1]) || ' ' || trim(f[2]), '%Y-%m-%d %H:%M:%S')
+                           < try_strptime(regexp_extract(log_file, '[.]([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})[.]', 1),
+                                          '%Y-%m-%d-%H') - INTERVAL 1 HOUR
+                      THEN 1 ELSE 0 END) AS is_late,
+             max(CASE WHEN starts_with(value, '#Fields:')
+                      THEN len(string_split_regex(trim(substr(value, 9)), ' +')) END) AS layout
+      FROM l GROUP BY 1, 2)
+SELECT log_file, coalesce(sum(copies) FILTER (WHERE line_no = 1), 0) AS deliveries, count(*) AS lines,
+       sum(is_comment) AS comments, sum(is_record) AS records,
+       count(*) - sum(is_comment) - sum(is_record) AS rejected, sum(is_late) AS late,
+       CAST(max(layout) AS INTEGER) AS layout_fields
+FROM c GROUP BY 1"""
