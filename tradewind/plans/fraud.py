@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from tradewind.functions.duckdb_sql import number as duckdb_number
 from tradewind.functions.keys import hash_split_is_train
 from tradewind.functions.numbers import feature_double, lenient_double
 from tradewind.operators.ranking import ranking_areas
@@ -277,3 +278,23 @@ def regularisation_search(txns: DataFrame, grid=(0.0, 1e-4, 1e-3, 1e-2, 1e-1), f
 
 def fraud_regularisation_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regularisation_search(_txns(spark, tables_dir))
+
+
+# --- the same outputs restated in DuckDB SQL, as independent checks ------------------------
+
+SPLIT_DUCKDB = """
+SELECT txn_id, CASE WHEN substr(md5('11:' || CAST(txn_id AS VARCHAR)), 1, 8) < 'b3333333' THEN 'train' ELSE 'test' END
+       AS split
+FROM card_txns"""
+
+LABELED_FEATURES_DUCKDB = (
+    "SELECT txn_id, " + duckdb_number("is_fraud") + " AS label, list_value("
+    + ", ".join(f"coalesce({duckdb_number(c)}, 0.0)" for c in CARD_FEATURES) + ") AS features FROM card_txns"
+)
+
+FEATURE_SUMMARY_DUCKDB = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, count({duckdb_number(c)}) AS present, count(*) - count({duckdb_number(c)}) AS missing, "
+    f"avg({duckdb_number(c)}) AS mean, stddev_samp({duckdb_number(c)}) AS stddev, min({duckdb_number(c)}) AS min, "
+    f"max({duckdb_number(c)}) AS max FROM card_txns"
+    for c in CARD_FEATURES
+)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.functions.duckdb_sql import number as duckdb_number
+from tradewind.functions.duckdb_sql import stock_key as duckdb_stock_key
 from tradewind.functions.keys import stock_id
 from tradewind.functions.numbers import is_whole, lenient_double, strict_double
 from tradewind.schemas import STOCK_COLUMNS, STOCK_NUMERIC
@@ -264,3 +266,72 @@ def price_checks(rows: DataFrame) -> DataFrame:
 
 def price_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_checks(_stock_days(spark, tables_dir))
+
+
+# --- the same jobs restated in DuckDB SQL, as independent checks --------------------------
+
+def _num(c: str) -> str:
+    return duckdb_number(c)
+
+
+ROLLUP_DUCKDB = f"""
+SELECT stock_symbol, date, avg({_num('stock_price_open')}) AS avg_stock_price_open,
+       sum({_num('stock_volume')}) AS total_stock_volume
+FROM stock_days GROUP BY 1, 2"""
+
+TOP_VOLUME_DUCKDB = ROLLUP_DUCKDB + "\nORDER BY total_stock_volume DESC NULLS LAST, stock_symbol, date LIMIT 20"
+
+TYPED_LENIENT_DUCKDB = "SELECT " + ", ".join(
+    f"{_num(c)} AS {c}" if c in STOCK_NUMERIC else c for c in STOCK_COLUMNS
+) + " FROM stock_days"
+
+STRICT_VIOLATIONS_DUCKDB = "\nUNION ALL\n".join(
+    f"SELECT exchange, stock_symbol, date, '{c}' AS bad_column, {c} AS bad_text FROM stock_days WHERE {_num(c)} IS NULL"
+    for c in STOCK_NUMERIC
+)
+
+SURROGATE_KEYS_DUCKDB = "SELECT " + ", ".join(STOCK_COLUMNS) + f", {duckdb_stock_key('stock_symbol', 'date')} AS id FROM stock_days"
+
+EXACT_COPIES_DUCKDB = "SELECT " + ", ".join(STOCK_COLUMNS) + ", count(*) AS copies FROM stock_days GROUP BY ALL"
+
+_VALID_DAY = ("(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+              "AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)")
+
+TYPED_LOAD_DUCKDB = f"""
+SELECT exchange, stock_symbol, CAST(date AS DATE) AS date,
+       {_num('stock_price_open')} AS stock_price_open, {_num('stock_price_high')} AS stock_price_high,
+       {_num('stock_price_low')} AS stock_price_low, {_num('stock_price_close')} AS stock_price_close,
+       CAST({_num('stock_volume')} AS BIGINT) AS stock_volume, {_num('stock_price_adj_close')} AS stock_price_adj_close
+FROM stock_days
+WHERE {_VALID_DAY} AND """ + " AND ".join(f"{_num(c)} IS NOT NULL" for c in STOCK_NUMERIC) + f"""
+  AND {_num('stock_volume')} = floor({_num('stock_volume')}) AND abs({_num('stock_volume')}) < 9.2e18"""
+
+DAILY_TOP_SYMBOLS_DUCKDB = f"""
+WITH v AS (SELECT date, stock_symbol, sum({_num('stock_volume')}) AS total_volume FROM stock_days GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY total_volume DESC, stock_symbol) AS rank
+      FROM v WHERE total_volume IS NOT NULL)
+SELECT date, CAST(rank AS INTEGER) AS rank, stock_symbol, total_volume FROM r WHERE rank <= 10"""
+
+VENUE_SHARES_DUCKDB = f"""
+WITH v AS (SELECT stock_symbol, date, exchange, sum({_num('stock_volume')}) AS volume FROM stock_days GROUP BY 1, 2, 3)
+SELECT stock_symbol, date, exchange, volume,
+       CASE WHEN sum(volume) OVER (PARTITION BY stock_symbol, date) <> 0
+            THEN volume / sum(volume) OVER (PARTITION BY stock_symbol, date) END AS share
+FROM v"""
+
+MONTHLY_SUMMARY_DUCKDB = f"""
+SELECT stock_symbol, substr(date, 1, 7) AS month, count(DISTINCT date) AS trading_days,
+       avg({_num('stock_price_close')}) AS avg_close, sum({_num('stock_volume')}) AS total_volume,
+       max({_num('stock_price_high')}) AS high, min({_num('stock_price_low')}) AS low
+FROM stock_days WHERE {_VALID_DAY} GROUP BY 1, 2"""
+
+_O, _H, _L, _C = (_num(c) for c in ("stock_price_open", "stock_price_high", "stock_price_low", "stock_price_close"))
+PRICE_CHECKS_DUCKDB = "\nUNION ALL\n".join(
+    f"SELECT exchange, stock_symbol, date, '{name}' AS check FROM stock_days WHERE coalesce({cond}, false)"
+    for name, cond in [
+        ("high_below_low", f"{_H} < {_L}"),
+        ("open_outside_range", f"({_O} < {_L} OR {_O} > {_H})"),
+        ("close_outside_range", f"({_C} < {_L} OR {_C} > {_H})"),
+        ("negative", " OR ".join(f"coalesce({_num(c)} < 0, false)" for c in STOCK_NUMERIC)),
+    ]
+)

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradewind.functions.duckdb_sql import item_attr
+from tradewind.functions.duckdb_sql import number as duckdb_number
+from tradewind.functions.duckdb_sql import stock_key as duckdb_stock_key
 from tradewind.functions.keys import date_text, stock_id
 from tradewind.functions.numbers import lenient_double
 from tradewind.operators.merge import replace_by_key, winners
@@ -471,3 +474,97 @@ def rollup_three_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "stock_days"), store_items(spark, tables_dir), csv_documents(spark, tables_dir)
     )
 
+
+
+# --- the same jobs restated in DuckDB SQL, as independent checks --------------------------
+
+_ITEMS_CTE = "items AS (SELECT DISTINCT item_json FROM stock_items)"
+_ITEM_TYPED = ", ".join(
+    [f"{item_attr(n)} AS {n}" for n in ("id", "exchange", "stock_symbol", "date")]
+    + [f"{duckdb_number(item_attr(n))} AS {n}" for n in STOCK_NUMERIC]
+)
+
+ITEMS_DECODE_DUCKDB = f"WITH {_ITEMS_CTE} SELECT {_ITEM_TYPED} FROM items"
+
+ITEMS_TOP_VOLUME_DUCKDB = f"""WITH {_ITEMS_CTE}, d AS (SELECT {_ITEM_TYPED} FROM items)
+SELECT stock_symbol, date, avg(stock_price_open) AS avg_stock_price_open, sum(stock_volume) AS total_stock_volume
+FROM d GROUP BY 1, 2 ORDER BY total_stock_volume DESC NULLS LAST, stock_symbol, date LIMIT 20"""
+
+ITEM_PROBLEMS_DUCKDB = f"WITH {_ITEMS_CTE}\n" + "\nUNION ALL\n".join(
+    [f"SELECT {item_attr('id')} AS id, 'bad_key' AS problem FROM items "
+     f"WHERE {item_attr('id')} IS DISTINCT FROM {duckdb_stock_key(item_attr('stock_symbol'), item_attr('date'))}"]
+    + [f"SELECT {item_attr('id')}, 'missing:{n}' FROM items WHERE {item_attr(n)} IS NULL" for n in ITEM_STOCK_ATTRIBUTES]
+    + [f"SELECT {item_attr('id')}, 'unreadable:{n}' FROM items "
+       f"WHERE {item_attr(n)} IS NOT NULL AND {duckdb_number(item_attr(n))} IS NULL" for n in STOCK_NUMERIC]
+)
+
+_DOC_TYPED = ", ".join(
+    [f"json_extract_string(source_json, '$.{n}') AS {n}" for n in ("id", "exchange", "stock_symbol", "date")]
+    + [f"{duckdb_number(f'json_extract_string(source_json, {chr(39)}$.{n}{chr(39)})')} AS {n}" for n in STOCK_NUMERIC]
+    + ["json_extract_string(source_json, '$.process_time') AS process_time"]
+)
+CSV_DOCS_DECODE_DUCKDB = f"SELECT doc_id, {_DOC_TYPED} FROM search_docs WHERE index_name = 'csv'"
+
+ROLLUP_PER_SYMBOL_DUCKDB = f"""
+WITH d AS (SELECT {_DOC_TYPED} FROM search_docs WHERE index_name = 'csv'),
+r AS (SELECT stock_symbol, date, avg(stock_price_open) AS avg_stock_price_open, sum(stock_volume) AS total_stock_volume
+      FROM d GROUP BY 1, 2),
+w AS (SELECT *, row_number() OVER (PARTITION BY stock_symbol ORDER BY total_stock_volume DESC NULLS LAST, date) AS rn
+      FROM r)
+SELECT stock_symbol, date, avg_stock_price_open, total_stock_volume FROM w WHERE rn = 1"""
+
+_QUOTE_LATEST_CTE = f"""q AS (SELECT *, {duckdb_stock_key('stock_symbol', "strftime(date, '%Y-%m-%d')")} AS id FROM quote_rows),
+latest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, quote_id DESC) AS rn FROM q)"""
+
+QUOTES_LATEST_DOCS_DUCKDB = f"""WITH {_QUOTE_LATEST_CTE}
+SELECT id, quote_id, exchange, stock_symbol, strftime(date, '%Y-%m-%d') AS date, stock_price_open, stock_price_high,
+       stock_price_low, stock_price_close, stock_volume, stock_price_adj_close, updated_at
+FROM latest WHERE rn = 1"""
+
+QUOTE_ROWS_LATEST_DUCKDB = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY stock_symbol, date ORDER BY updated_at DESC, quote_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY stock_symbol, date) AS versions FROM quote_rows)
+SELECT quote_id, exchange, stock_symbol, date, stock_price_open, stock_price_high, stock_price_low, stock_price_close,
+       stock_volume, stock_price_adj_close, updated_at, versions FROM v WHERE rn = 1"""
+
+TEXT_ROWS_DUCKDB = "SELECT " + ", ".join(STOCK_COLUMNS) + " FROM stock_days"
+QUOTE_TABLE_DUCKDB = "SELECT " + ", ".join(QUOTE_COLUMNS) + " FROM quote_rows"
+
+_N_TAGGED = "CAST((length(item_json) - length(replace(item_json, '{\"N\":', ''))) / 5 AS INTEGER)"
+_PUT_CTE = f"""{_ITEMS_CTE},
+store AS (SELECT {item_attr('id')} AS id, """ + ", ".join(
+    f"{item_attr(n)} AS {n}" for n in STOCK_COLUMNS + ["process_time"]) + f""", {_N_TAGGED} AS n_tagged FROM items),
+batch AS (SELECT {duckdb_stock_key('stock_symbol', 'date')} AS id, *,
+                 row_number() OVER (PARTITION BY {duckdb_stock_key('stock_symbol', 'date')}
+                                    ORDER BY """ + ", ".join(f"{c} DESC NULLS LAST" for c in STOCK_COLUMNS) + """) AS rn
+          FROM stock_days)"""
+
+PUT_STOCK_ROWS_DUCKDB = f"""WITH {_PUT_CTE}
+SELECT * FROM store WHERE id IS NULL OR id NOT IN (SELECT id FROM batch)
+UNION ALL
+SELECT id, """ + ", ".join(STOCK_COLUMNS) + """, NULL AS process_time, 0 AS n_tagged FROM batch WHERE rn = 1"""
+
+STREAM_PUT_STOCK_ROWS_DUCKDB = f"""WITH {_PUT_CTE}
+SELECT id, """ + ", ".join(STOCK_COLUMNS) + """, process_time FROM store WHERE id IS NULL OR id NOT IN (SELECT id FROM batch)
+UNION ALL
+SELECT id, """ + ", ".join(STOCK_COLUMNS) + """, NULL AS process_time FROM batch WHERE rn = 1"""
+
+_THREE = {
+    "tsv": f"SELECT stock_symbol, date, {duckdb_number('stock_price_open')} AS o, {duckdb_number('stock_volume')} AS v "
+           "FROM stock_days",
+    "items": f"WITH {_ITEMS_CTE} SELECT {item_attr('stock_symbol')} AS stock_symbol, {item_attr('date')} AS date, "
+             f"{duckdb_number(item_attr('stock_price_open'))} AS o, {duckdb_number(item_attr('stock_volume'))} AS v "
+             "FROM items",
+    "index": "SELECT json_extract_string(source_json, '$.stock_symbol') AS stock_symbol, "
+             "json_extract_string(source_json, '$.date') AS date, "
+             f"{duckdb_number(chr(39).join(['json_extract_string(source_json, ', '$.stock_price_open', ')']))} AS o, "
+             f"{duckdb_number(chr(39).join(['json_extract_string(source_json, ', '$.stock_volume', ')']))} AS v "
+             "FROM search_docs WHERE index_name = 'csv'",
+}
+THREE_SOURCE_ROLLUP_DUCKDB = (
+    "WITH rows AS (" + " UNION ALL ".join(f"SELECT '{k}' AS src, * FROM ({v})" for k, v in _THREE.items()) + ")\n"
+    "SELECT stock_symbol, date, "
+    + ", ".join(f"avg(o) FILTER (WHERE src = '{k}') AS {k}_avg_open, sum(v) FILTER (WHERE src = '{k}') AS {k}_total_volume"
+                for k in _THREE)
+    + " FROM rows GROUP BY 1, 2"
+)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.functions.duckdb_sql import LOG_RECORDS_CTE as _R
 from tradewind.functions.times import log_file_hour, utc_day, utc_instant
 from tradewind.operators.access_log import parse_records
 from tradewind.operators.merge import winners
@@ -179,3 +180,26 @@ def streaming_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/records").select(
         "log_file", "line_no", "day", "client_ip", "uri_stem", "status", "value"
     )
+
+
+# --- final results restated in DuckDB SQL, as independent checks ---------------------------
+
+_KEPT = f"""WITH {_R},
+kept AS (SELECT * FROM records
+         WHERE ts IS NOT NULL AND NOT coalesce(ts < file_hour - INTERVAL 2 HOUR, false))"""
+
+MINUTE_COUNTS_DUCKDB = _KEPT + """
+SELECT f[3] AS edge_location, date_trunc('minute', ts) AS minute, count(*) AS requests FROM kept GROUP BY 1, 2"""
+
+STATUS_ALERTS_DUCKDB = _KEPT + """
+SELECT f[3] AS edge_location, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(f[9], '5')) AS errors,
+       count(*) FILTER (WHERE starts_with(f[9], '5')) / count(*) AS error_share
+FROM kept GROUP BY 1, 2
+HAVING count(*) >= 20 AND count(*) FILTER (WHERE starts_with(f[9], '5')) >= 0.05 * count(*)"""
+
+INGESTED_RECORDS_DUCKDB = f"""WITH {_R},
+once AS (SELECT *, row_number() OVER (PARTITION BY log_file, line_no ORDER BY value) AS rn FROM records)
+SELECT log_file, line_no, CAST(try_strptime(trim(f[1]), '%Y-%m-%d') AS DATE) AS day, f[5] AS client_ip,
+       f[8] AS uri_stem, f[9] AS status, value
+FROM once WHERE rn = 1"""
