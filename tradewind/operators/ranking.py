@@ -54,14 +54,14 @@ def ranking_areas(scored: DataFrame, score_col: str, label_col: str, ranges: int
     prev_fp = F.col("fp") - F.col("neg")
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     prev_precision = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(precision)
-    recall_step = F.col("pos") / P
+    recall_step = F.try_divide(F.col("pos"), P)
     areas = cum.agg(
         F.sum(F.col("neg") * (prev_tp + F.col("pos") / 2.0)).alias("roc_num"),
         F.sum(recall_step * (precision + prev_precision) / 2.0).alias("pr"),
     )
     both = (P > 0) & (N > 0)
     return areas.select(
-        F.when(both, F.col("roc_num") / (P * N)).alias("roc_auc"),
+        F.when(both, F.try_divide(F.col("roc_num"), P * N)).alias("roc_auc"),
         F.when(both, F.col("pr")).alias("pr_auc"),
         F.coalesce(P, F.lit(0)).cast("long").alias("positives"),
         F.coalesce(N, F.lit(0)).cast("long").alias("negatives"),
