@@ -216,19 +216,20 @@ def fraud_weighted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 def feature_summary(txns: DataFrame) -> DataFrame:
     """Per feature column: present, missing, mean, sample stddev, min, max (one pass, 30 rows out)."""
     names = feature_columns(txns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(names):
-        v = lenient_double(c)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = txns.agg(*aggs)
-    return row.select(F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("feature"), F.col(f"n{i}").alias("present"), (F.col("_rows") - F.col(f"n{i}")).alias("missing"),
-            F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
-        ) for i, c in enumerate(names)
-    ])).alias("x")).select("x.*")
+    # One (feature, value) row per cell, then five aggregates per feature: the
+    # partial aggregate leaves one row per feature and task before the shuffle,
+    # and the generated code stays small whatever the number of columns.
+    cells = txns.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), lenient_double(c).alias("v")) for c in names
+    ])).alias("cell")).select("cell.feature", "cell.v")
+    return cells.groupBy("feature").agg(
+        F.count("v").alias("present"),
+        (F.count(F.lit(1)) - F.count("v")).alias("missing"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
 
 
 def fraud_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
