@@ -95,3 +95,28 @@ def test_replace_by_key(spark):
     assert got == [("", 9), ("a", 1), ("b", 20), ("c", 30)]
     again = replace_by_key(replace_by_key(old, new, ["k"]), new, ["k"])
     assert sorted((r["k"] or "", r["v"]) for r in again.collect()) == got
+
+
+def test_burst_clients_against_brute_force(spark):
+    # Made-up log lines for the test: one client bursts in one hour, another stays below the threshold.
+    from tradewind.plans.logs import bursting_clients
+
+    def line(ip, minute, uri, agent):
+        fields = ["2026-10-07", f"09:{minute:02d}:00", "EDGE1", "100", ip, "GET", "h", uri, "200", "-", agent,
+                  "-", "-", "Hit", f"r{ip}{minute}{uri}", "h", "https", "10", "0.001", "-", "TLSv1.3", "C", "Hit",
+                  "HTTP/2.0"]
+        return "\t".join(fields)
+
+    rows = []
+    for i in range(230):
+        rows.append(line("9.9.9.9", i % 60, f"/p{i % 7}", "bot/1" if i % 3 else "curl/8"))
+    for i in range(150):
+        rows.append(line("1.1.1.1", i % 60, "/x", "a"))
+    rows.append(line("9.9.9.9", 5, "/p1", "zzz"))
+    df = spark.createDataFrame([("E.2026-10-07-09.x.gz", n + 1, v) for n, v in enumerate(rows)],
+                               "log_file string, line_no int, value string")
+    got = [tuple(r) for r in bursting_clients(df).collect()]
+    assert len(got) == 1
+    ip, hour, requests, uris, agent = got[0]
+    assert ip == "9.9.9.9" and requests == 231 and uris == 7 and agent == "bot/1"
+    assert hour.hour == 9 and hour.minute == 0

@@ -217,23 +217,29 @@ def referer_host_top(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bursting_clients(lines: DataFrame, threshold: int = 200) -> DataFrame:
     """(client IP, UTC hour) pairs with at least ``threshold`` records.
 
-    The hour counts are computed first with map-side combining; only records
-    of the pairs over the threshold are then shuffled again for the distinct
-    URIs and the most common agent.
+    The logs are scanned once: records collapse to counts per (client, hour,
+    URI, agent) with map-side combining - a bot repeating the same request
+    becomes one row per task - and those counts are hash-partitioned by
+    (client, hour) once.  Requests, distinct URIs and the top agent are then
+    all computed inside those partitions without another shuffle.
     """
     timed = _timed(lines).select("client_ip", floor_instant("instant", HOUR).alias("hour"), "uri_stem", "user_agent")
-    busy = (
-        timed.groupBy("client_ip", "hour").agg(F.count(F.lit(1)).alias("requests"))
-        .where(F.col("requests") >= threshold)
-    )
-    hot = timed.join(busy.select("client_ip", "hour"), ["client_ip", "hour"], "left_semi")
-    per_agent = hot.groupBy("client_ip", "hour", "user_agent").agg(F.count(F.lit(1)).alias("n"))
-    top_agent = per_agent.groupBy("client_ip", "hour").agg(
-        F.min_by("user_agent", F.struct(-F.col("n"), F.col("user_agent"))).alias("top_agent")
+    cells = (
+        timed.groupBy("client_ip", "hour", "uri_stem", "user_agent").agg(F.count(F.lit(1)).alias("n"))
+        .repartition("client_ip", "hour")
     )
-    uris = hot.groupBy("client_ip", "hour").agg(F.count_distinct("uri_stem").alias("distinct_uris"))
-    return busy.join(uris, ["client_ip", "hour"]).join(top_agent, ["client_ip", "hour"]).select(
-        "client_ip", "hour", "requests", "distinct_uris", "top_agent"
+    # An agent's total within its (client, hour) rides along on each row; the
+    # window and the aggregate both reuse the (client, hour) partitioning.
+    agent_total = F.sum("n").over(Window.partitionBy("client_ip", "hour", "user_agent"))
+    return (
+        cells.withColumn("agent_n", agent_total)
+        .groupBy("client_ip", "hour")
+        .agg(
+            F.sum("n").alias("requests"),
+            F.count_distinct("uri_stem").alias("distinct_uris"),
+            F.min_by("user_agent", F.struct(-F.col("agent_n"), F.col("user_agent"))).alias("top_agent"),
+        )
+        .where(F.col("requests") >= threshold)
     )
 
 
