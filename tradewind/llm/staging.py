@@ -30,6 +30,6 @@ def row_key(id_col: str, text_col: str) -> list[Column]:
     return [F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(F.col(text_col)).alias("tag")]
 
 
-def original_id(docs: DataFrame, id_col: str) -> Column:
+def original_id(docs: DataFrame, id_col: str, key: str = "doc") -> Column:
     """The id column of ``docs``, in its own type, from the ``doc`` of ``row_key``."""
-    return F.when(F.col("doc") != NO_ID, F.col("doc")).cast(docs.schema[id_col].dataType).alias(id_col)
+    return F.when(F.col(key) != NO_ID, F.col(key)).cast(docs.schema[id_col].dataType).alias(id_col)
