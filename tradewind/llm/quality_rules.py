@@ -29,6 +29,8 @@ from tradewind.sources.tables import read_table
 SYMBOLS = "#*$%&|<>"
 PHRASE_WORDS = 8
 RULES = ("short", "repetitive")
+#: Up to so many hosts are sent to every task; more are joined by a shuffle.
+SENT_HOSTS = 100_000
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80  # UTF-8 continuation bytes start no code point
@@ -89,12 +91,11 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                          names=[batch.schema.names[i] for i in own] + MEASURES)
 
 
-def document_measures(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text",
+def document_measures(docs: DataFrame, carried: list[str], host_col: str = "source", text_col: str = "text",
                       min_words: int = 20, repeat_percent: int = 30) -> DataFrame:
-    """``id_col``, ``host``, the measures and one boolean for each rule that the document fails."""
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col), F.col(host_col).cast("string").alias("host"), F.col(text_col).alias("text"))
-    schema = f"`{id_col}` {kind}, host string, " + ", ".join(f"{m} long" for m in MEASURES)
+    """The ``carried`` columns as a struct ``own``, ``host``, the measures and one boolean for each rule that the document fails."""
+    rows = docs.select(F.struct(*carried).alias("own"), F.col(host_col).cast("string").alias("host"), F.col(text_col).alias("text"))
+    schema = f"own {rows.schema['own'].dataType.simpleString()}, host string, " + ", ".join(f"{m} long" for m in MEASURES)
     return rows.mapInArrow(_measure_batches, schema).withColumns({
         "short": F.col("n_words") < min_words,
         "repetitive": 100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"),
@@ -103,9 +104,9 @@ def document_measures(docs: DataFrame, id_col: str = "doc_id", host_col: str = "
 
 def host_verdicts(measures: DataFrame, host_limit: float = 0.8, least_weight: float = 20.0) -> DataFrame:
     """One row for each host: documents, shrunk failure rate of each rule, and ``host_bad``."""
-    hosts = measures.groupBy("host").agg(F.count("*").alias("n_docs"), *[F.count_if(r).alias(r) for r in RULES])
+    hosts = stage(measures.groupBy("host").agg(F.count("*").alias("n_docs"), *[F.count_if(r).alias(r) for r in RULES]), "hosts")
     rate = lambda r: F.col(r) / F.col("n_docs")
-    fitted = hosts.agg(*[f for r in RULES for f in (
+    fitted = hosts.agg(F.count("*").alias("hosts"), *[f for r in RULES for f in (
         (F.sum(r) / F.sum("n_docs")).alias(f"{r}_mean"), F.var_samp(rate(r)).alias(f"{r}_spread"))])
     prior = fitted.first()
     columns = {}
@@ -115,18 +116,33 @@ def host_verdicts(measures: DataFrame, host_limit: float = 0.8, least_weight: fl
         weight = max(least_weight, mean * (1 - mean) / spread - 1) if spread > 0 else least_weight
         columns[f"{rule}_rate"] = (F.col(rule) + mean * weight) / (F.col("n_docs") + weight)
     hosts = hosts.withColumns(columns)
-    return hosts.withColumn("host_bad", F.greatest(*[F.col(f"{r}_rate") for r in RULES]) > host_limit)
+    hosts = hosts.withColumn("host_bad", F.greatest(*[F.col(f"{r}_rate") for r in RULES]) > host_limit)
+    return F.broadcast(hosts) if prior.hosts <= SENT_HOSTS else hosts
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """Measures, ``base_failed``, the host's rates and ``kept`` for every document."""
-    measures = stage(document_measures(docs, id_col, host_col, text_col), "measures")
-    hosts = host_verdicts(measures).select("host", *[f"{r}_rate" for r in RULES], "host_bad")
+def _with_verdicts(measures: DataFrame, hosts: DataFrame) -> DataFrame:
+    hosts = hosts.select("host", *[f"{r}_rate" for r in RULES], "host_bad")
     joined = measures.alias("m").join(hosts.alias("h"), F.col("m.host").eqNullSafe(F.col("h.host")), "left").drop(F.col("h.host"))
     failed = F.col("short") | F.col("repetitive")
     return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce("host_bad", F.lit(False)))
 
 
+def judge(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """``id_col``, measures, ``base_failed``, the host's rates and ``kept`` for every document."""
+    measures = stage(document_measures(docs, [id_col], host_col, text_col), "measures")
+    found = _with_verdicts(measures, host_verdicts(measures))
+    return found.select(F.col(f"own.{id_col}").alias(id_col), *[c for c in found.columns if c != "own"])
+
+
+def passing(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are kept, with their own columns.
+
+    Documents are measured twice, first for their hosts, so that no text is shuffled.
+    """
+    hosts = host_verdicts(document_measures(docs, [host_col], host_col, text_col))
+    return _with_verdicts(document_measures(docs, docs.columns, host_col, text_col), hosts).where("kept").select("own.*")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     rows = judge(read_table(spark, tables_dir, "documents"))

@@ -38,7 +38,7 @@ def word_repeat(min_words: int) -> Repeat:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the words, drop the covered ones and join the rest by single spaces."""
+    """Count the words, drop the covered ones and join the rest by single spaces; other columns go through."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index("text"))
         totals, removed, kept = [], [], []
@@ -71,13 +71,19 @@ def covered_spans(texts: DataFrame, repeat: Repeat, name: str) -> DataFrame:
     return per_text(found.where(F.col("state") == COVERED).unionByName(more.where(F.col("state") == COVERED)))
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """``id_col``, ``n_words``, ``n_removed`` and ``kept_text`` for every document."""
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
+                           carried: list[str] | None = None) -> DataFrame:
+    """``n_words``, ``n_removed`` and ``kept_text`` for every document, with its id or the ``carried`` columns."""
     texts = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
     spans = covered_spans(texts, word_repeat(min_words), "passages")
-    kept = texts.join(spans, ["doc", "tag"], "left").select("doc", "text", "spans")
-    kept = kept.mapInArrow(_cut, "doc long, n_words long, n_removed long, kept_text string")
-    return kept.select(original_id(docs, id_col), "n_words", "n_removed", "kept_text")
+    if carried is None:
+        kept = texts.join(spans, ["doc", "tag"], "left").select("doc", "text", "spans")
+        kept = kept.mapInArrow(_cut, "doc long, n_words long, n_removed long, kept_text string")
+        return kept.select(original_id(docs, id_col), "n_words", "n_removed", "kept_text")
+    rows = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"), F.struct(*carried).alias("own"))
+    kept = rows.join(spans, ["doc", "tag"], "left").select("own", "text", "spans")
+    own = rows.schema["own"].dataType.simpleString()
+    return kept.mapInArrow(_cut, f"own {own}, n_words long, n_removed long, kept_text string").select("own.*", "n_words", "n_removed", "kept_text")
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
