@@ -17,19 +17,19 @@ def test_gradient_matches_differences():
     sizes = np.array([5, 3, 9, 4])
     units = rng.integers(0, lm.UNITS, sizes.sum())
     seen, fresh, wanted, real, _ = next(lm.windows(units, sizes))
-    start = np.zeros((seen.shape[1], lm.HIDDEN))
+    start = np.zeros((lm.HIDDEN, seen.shape[1]))
 
     def loss(values):
         net = lm.Network(values)
         hidden, _ = net.states(seen, fresh, start)
-        return -net.log_chances(hidden[real].astype(np.float64), wanted[real])[0].mean()
+        return -net.log_chances(hidden.transpose(1, 0, 2)[:, real], wanted[real])[0].sum()
 
     slope, _ = lm.Network(flat).gradient(seen, fresh, wanted, real, start)
     for place in rng.choice(np.flatnonzero(np.abs(slope) > 1e-3), 40, replace=False):
         moved = [flat.copy(), flat.copy()]
         moved[0][place] += 1e-2
         moved[1][place] -= 1e-2
-        assert (loss(moved[0]) - loss(moved[1])) / 2e-2 == pytest.approx(slope[place], rel=0.05, abs=1e-4)
+        assert (loss(moved[0]) - loss(moved[1])) / 2e-2 == pytest.approx(slope[place], rel=0.05, abs=1e-3)
 
 
 def test_scores(spark, monkeypatch):

@@ -23,12 +23,14 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tradewind.llm.rolling import TextSlice, text_slices
 from tradewind.sources.tables import read_table
 
 LENGTH = 2048
@@ -37,43 +39,78 @@ SENTENCE_COST, WORD_COST = 4, 24
 STRETCH = 1 << 21
 #: In a long stretch without a sentence's end, a cut is possible after every so many tokens.
 FORCED_EVERY = 64
-#: Words whose tokens a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+#: Words whose tokens a task remembers; beyond that it forgets them.
+REMEMBERED = 1_500_000
+#: Texts encoded together, in bytes.
+BLOCK_BYTES = 4 << 20
 _PIECE = "length long, start long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokens:
     """Token ids of texts by a tokenizer that never joins text across white space.
 
-    Each distinct word is encoded once and remembered, which costs a fraction of encoding
-    whole texts.
+    Each distinct word is encoded once and remembered by its hash, which costs a fraction of
+    encoding whole texts.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, tuple[int, ...]] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = tuple(found.ids)
-
-    def encode(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text: its ids, and the number of ids up to the end of each sentence."""
-        words = [t.split() for t in texts]
-        self.learn(set().union(*words))
-        for own in words:
-            found = list(map(self.known.__getitem__, own))
-            ids = [i for w in found for i in w]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            ends = np.fromiter((w[-1] in b".!?" for w in own), bool, len(own))
-            yield np.array(ids, np.uint32), np.cumsum(size)[ends]
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, texts: TextSlice, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        raw = texts.data.tobytes()
+        words = [raw[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
+        ids: list[int] = []
+        sizes = np.empty(len(words), np.int64)
+        for i in range(0, len(words), 20_000):
+            for j, found in enumerate(self.tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False), i):
+                own = found.ids
+                sizes[j] = len(own)
+                ids += own
+        first = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+        every = np.concatenate([self.words, hashes])
+        order = np.argsort(every, kind="stable")
+        self.words, self.first = every[order], np.concatenate([self.first, first])[order]
+        self.size = np.concatenate([self.size, sizes])[order]
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.words):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return place, self.words[place] == hashes
+
+    def encode(self, texts: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text: its ids with the end token, and the number of ids up to the end of each sentence."""
+        words = texts.words()
+        distinct, some, code = np.unique(words.hash, return_index=True, return_inverse=True)
+        if len(self.words) > REMEMBERED:
+            self.forget()
+        new = np.flatnonzero(~self._places(distinct)[1])
+        if len(new):
+            self._learn(texts, distinct[new], words.start[some[new]], words.end[some[new]])
+        place = self._places(distinct)[0][code]
+        size, total = self.size[place], np.zeros(len(place) + 1, np.int64)
+        np.cumsum(size, out=total[1:])
+        ids = self.ids[np.repeat(self.first[place] - total[:-1], size) + np.arange(total[-1])]
+        edge = total[words.bounds]
+        ids = np.insert(ids, edge[1:], np.uint32(END))
+        closing = np.flatnonzero(np.isin(texts.data[words.end - 1], list(b".!?")))
+        within, after = np.searchsorted(closing, words.bounds), total[closing + 1]
+        for i in range(texts.size):
+            yield ids[edge[i] + i : edge[i + 1] + i + 1], after[within[i] : within[i + 1]] - edge[i]
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> WordTokens:
+    """Kept by the worker process, so that its next task knows the words already."""
+    return WordTokens(path)
 
 
 def plan_cuts(places: np.ndarray, costs: np.ndarray, length: int, closed: bool) -> list[int]:
@@ -171,7 +208,7 @@ def _packing(tokenizer: str, length: int, id_type: pa.DataType) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         stream = Stream(length, (task.partitionId() if task else 0) << 33)
-        tokens = WordTokens(tokenizer)
+        tokens = _word_tokens(tokenizer)
         names: list = []
 
         def pieces(closed: bool) -> Iterator[pa.RecordBatch]:
@@ -183,11 +220,10 @@ def _packing(tokenizer: str, length: int, id_type: pa.DataType) -> Callable:
                                                  names=["id", "length", "start", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for i in range(0, len(ids), 256):
-                part = [t or b"" for t in texts.slice(i, 256).cast(pa.binary()).to_pylist()]
-                for name, (own, ends) in zip(ids[i : i + 256], tokens.encode(part)):
-                    stream.add(len(names), np.append(own, np.uint32(END)), ends)
+            ids = batch.column(0).to_pylist()
+            for texts in text_slices(batch.column(1), BLOCK_BYTES):
+                for name, (own, ends) in zip(ids[texts.rows()], tokens.encode(texts)):
+                    stream.add(len(names), own, ends)
                     names.append(name)
                 if stream.size > STRETCH:
                     yield from pieces(False)

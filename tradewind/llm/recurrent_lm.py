@@ -36,16 +36,18 @@ from tradewind.llm.rolling import TextSlice, text_slices
 from tradewind.llm.staging import stage
 from tradewind.sources.tables import read_table
 
-HIDDEN, GROUPS, WIDTH = 24, 16, 16
+HIDDEN, GROUPS, WIDTH = 16, 16, 16
 UNITS, CLUSTERS = GROUPS * WIDTH, 64
 SINGLES = UNITS - CLUSTERS - 1
 HEAD = 1 << 16
-WINDOW, LANES, ROUNDS = 16, 128, 3
+WINDOW, LANES, ROUNDS = 16, 256, 2
+#: Weights change once the gradient covers so many tokens.
+LEAST_TOKENS = 512
 END_UNIT = 0
 #: Texts that run side by side, in bytes.
 BLOCK_BYTES = 8 << 20
-_SHAPES = {"read": (UNITS, 3 * HIDDEN), "keep": (HIDDEN, 3 * HIDDEN), "bias": (3 * HIDDEN,), "group": (HIDDEN, GROUPS),
-           "group_bias": (GROUPS,), "unit": (GROUPS, HIDDEN, WIDTH), "unit_bias": (GROUPS, WIDTH)}
+_SHAPES = {"read": (3 * HIDDEN, UNITS), "keep": (3 * HIDDEN, HIDDEN), "bias": (3 * HIDDEN,), "group": (GROUPS, HIDDEN),
+           "group_bias": (GROUPS,), "unit": (GROUPS, WIDTH, HIDDEN), "unit_bias": (GROUPS, WIDTH)}
 
 
 def _unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -69,120 +71,152 @@ def initial_weights(unit_counts: np.ndarray) -> np.ndarray:
     return flat
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
-
-
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    """Over the first axis."""
+    x -= x.max(axis=0)
+    x -= np.log(np.exp(x).sum(axis=0))
+    return x
 
 
 class Network:
-    """The recurrent network over windows of (steps, lanes)."""
+    """The recurrent network over windows of (steps, lanes); states are columns."""
 
     def __init__(self, flat: np.ndarray):
         self.flat, self.w = flat, _unpack(flat)
 
     def states(self, seen: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states after reading each of ``seen``; ``fresh`` marks where a document starts."""
-        h, out, trace = HIDDEN, np.empty((*seen.shape, HIDDEN), np.float32), []
-        inputs = self.w["read"][seen] + self.w["bias"]
+        """Hidden states (steps, HIDDEN, lanes) after reading ``seen``; ``fresh`` marks where a document starts."""
+        h, out, trace = HIDDEN, np.empty((len(seen), HIDDEN, seen.shape[1]), self.flat.dtype), []
+        inputs = np.take(self.w["read"], seen.ravel(), axis=1).reshape(3 * h, *seen.shape)
+        inputs += self.w["bias"][:, None, None]
+        goes_on = (~fresh).astype(self.flat.dtype)
         for t in range(len(seen)):
-            state = np.where(fresh[t, :, None], np.float32(0), state)
-            kept = state @ self.w["keep"]
-            gates = _sigmoid(inputs[t, :, : 2 * h] + kept[:, : 2 * h])
-            reset, update = gates[:, :h], gates[:, h:]
-            new = np.tanh(inputs[t, :, 2 * h :] + reset * kept[:, 2 * h :])
-            trace.append((state, kept[:, 2 * h :], reset, update, new))
-            state = new + update * (state - new)
+            state = state * goes_on[t]
+            kept = self.w["keep"] @ state
+            gates = inputs[: 2 * h, t] + kept[: 2 * h]
+            gates *= 0.5  # a logistic function by way of tanh
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            new = gates[:h] * kept[2 * h :]
+            new += inputs[2 * h :, t]
+            np.tanh(new, out=new)
+            trace.append((state, kept, gates, new))
+            state = state - new
+            state *= gates[h:]
+            state += new
             out[t] = state
         return out, trace
 
     def log_chances(self, hidden: np.ndarray, wanted: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probability of each wanted unit; with ``grads``, also adds up the gradients of their negative sum."""
-        group, place = wanted // WIDTH, wanted % WIDTH
-        rows = np.arange(len(wanted))
-        logs = _log_softmax(hidden @ self.w["group"] + self.w["group_bias"])
-        out, back = logs[rows, group], None
+        """Log probability of each wanted unit after a column of ``hidden``; with ``grads``, adds up the gradients of their negative sum."""
+        order = np.argsort(wanted.astype(np.int16), kind="stable")
+        hidden, group, place = np.ascontiguousarray(hidden[:, order]), wanted[order] // WIDTH, wanted[order] % WIDTH
+        columns = np.arange(len(wanted))
+        logs = _log_softmax(self.w["group"] @ hidden + self.w["group_bias"][:, None])
+        chance, back = logs[group, columns], None
         if grads is not None:
             error = np.exp(logs)
-            error[rows, group] -= 1
-            grads["group"] += hidden.T @ error
-            grads["group_bias"] += error.sum(axis=0)
-            back = error @ self.w["group"].T
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        for g in range(GROUPS):
-            at = order[edges[g] : edges[g + 1]]
-            if not len(at):
-                continue
-            own = hidden[at]
-            logs = _log_softmax(own @ self.w["unit"][g] + self.w["unit_bias"][g])
-            out[at] += logs[np.arange(len(at)), place[at]]
+            error[group, columns] -= 1
+            grads["group"] += error @ hidden.T
+            grads["group_bias"] += error.sum(axis=1)
+            back = self.w["group"].T @ error
+        edges = np.searchsorted(group, np.arange(GROUPS + 1))
+        for g in np.flatnonzero(np.diff(edges)):
+            at = slice(edges[g], edges[g + 1])
+            own, some = hidden[:, at], columns[: edges[g + 1] - edges[g]]
+            logs = _log_softmax(self.w["unit"][g] @ own + self.w["unit_bias"][g][:, None])
+            chance[at] += logs[place[at], some]
             if grads is not None:
                 error = np.exp(logs)
-                error[np.arange(len(at)), place[at]] -= 1
-                grads["unit"][g] += own.T @ error
-                grads["unit_bias"][g] += error.sum(axis=0)
-                back[at] += error @ self.w["unit"][g].T
+                error[place[at], some] -= 1
+                grads["unit"][g] += error @ own.T
+                grads["unit_bias"][g] += error.sum(axis=1)
+                back[:, at] += self.w["unit"][g].T @ error
+        out = np.empty_like(chance)
+        out[order] = chance
+        if back is not None:
+            turned = np.empty_like(back)
+            turned[:, order] = back
+            back = turned
         return out, back
 
     def gradient(self, seen: np.ndarray, fresh: np.ndarray, wanted: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gradient of the mean loss over one window, and the state after it."""
+        """Gradient of the summed loss over one window, and the state after it."""
         flat = np.zeros_like(self.flat)
         grads, h = _unpack(flat), HIDDEN
         hidden, trace = self.states(seen, fresh, state)
-        at = real.ravel()
-        _, error = self.log_chances(hidden.reshape(-1, h)[at], wanted.ravel()[at], grads)
-        above = np.zeros((seen.size, h), np.float32)
-        above[at] = error
-        above = above.reshape(*seen.shape, h)
+        at = np.flatnonzero(real.ravel())
+        columns = hidden.transpose(1, 0, 2).reshape(h, -1)
+        _, error = self.log_chances(columns[:, at], wanted.ravel()[at], grads)
+        above = np.zeros_like(columns)
+        above[:, at] = error
+        above = above.reshape(h, *seen.shape)
         later = np.zeros_like(state)
-        inputs = np.empty((*seen.shape, 3 * h), np.float32)
+        inputs = np.empty((3 * h, *seen.shape), self.flat.dtype)
+        goes_on = (~fresh).astype(self.flat.dtype)
         for t in range(len(seen) - 1, -1, -1):
-            before, kept, reset, update, new = trace[t]
-            d = above[t] + later
-            d_new = d * (1 - update) * (1 - new * new)
-            d_update = d * (before - new) * update * (1 - update)
-            d_reset = d_new * kept * reset * (1 - reset)
-            inputs[t] = np.concatenate([d_reset, d_update, d_new], axis=1)
-            d_kept = np.concatenate([d_reset, d_update, d_new * reset], axis=1)
-            grads["keep"] += before.T @ d_kept
-            later = np.where(fresh[t, :, None], np.float32(0), d * update + d_kept @ self.w["keep"].T)
-        inputs = inputs.reshape(-1, 3 * h)
-        grads["bias"] += inputs.sum(axis=0)
-        order = np.argsort(seen.ravel(), kind="stable")
-        first = np.flatnonzero(np.diff(seen.ravel()[order], prepend=-1))
-        grads["read"][seen.ravel()[order][first]] += np.add.reduceat(inputs[order], first, axis=0)
-        return flat / max(1, int(at.sum())), hidden[-1]
-
-
-def lanes(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Lane and first step of each document, so that all lanes are about equally long, and their number."""
-    count = int(np.clip(sizes.sum() // max(1, sizes.max()), 1, LANES))
+            before, kept, gates, new = trace[t]
+            d = above[:, t] + later
+            own = inputs[:, t]
+            slope = gates * (1 - gates)
+            d_new = d * (1 - gates[h:]) * (1 - new * new)
+            own[:h] = d_new * kept[2 * h :] * slope[:h]
+            own[h : 2 * h] = d * (before - new) * slope[h:]
+            own[2 * h :] = d_new
+            d_kept = own.copy()
+            d_kept[2 * h :] *= gates[:h]
+            grads["keep"] += d_kept @ before.T
+            later = d * gates[h:] + self.w["keep"].T @ d_kept
+            later *= goes_on[t]
+        inputs = inputs.reshape(3 * h, -1)
+        grads["bias"] += inputs.sum(axis=1)
+        read = seen.ravel()
+        for i in range(3 * h):
+            grads["read"][i] += np.bincount(read, inputs[i], UNITS)
+        return flat, hidden[-1]
+
+
+def lanes(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lane and first step of each document, and the lanes' lengths, longest first.
+
+    A long document has a lane of its own; the others share lanes of about equal length.
+    """
+    count = min(LANES, len(sizes), 1 + int(sizes.sum()) // 512)
     lane, start, heap = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64), [(0, i) for i in range(count)]
     for doc in np.argsort(-sizes, kind="stable").tolist():
         load, own = heap[0]
         lane[doc], start[doc] = own, load
         heapq.heapreplace(heap, (load + int(sizes[doc]), own))
-    return lane, start, count
+    length = np.zeros(count, np.int64)
+    length[[own for _, own in heap]] = [load for load, _ in heap]
+    order = np.argsort(-length, kind="stable")
+    place = np.empty(count, np.int64)
+    place[order] = np.arange(count)
+    return place[lane], start, length[order]
 
 
 def windows(units: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Documents (units in a row, each with its end) as windows: read, fresh, wanted, real, and places in ``units``."""
-    lane, start, count = lanes(sizes)
+    """Documents (units in a row, each with its end) as windows: read, fresh, wanted, real, and places in ``units``.
+
+    Lanes that have ended are left out, so later windows may be narrower.
+    """
+    lane, start, length = lanes(sizes)
     first = np.cumsum(sizes) - sizes
     step = np.arange(len(units)) - np.repeat(first - start, sizes)
-    steps = int(-(-(step.max() + 1) // WINDOW) * WINDOW)
-    at = np.full((steps, count), -1)
-    at[step, np.repeat(lane, sizes)] = np.arange(len(units))
+    lane = np.repeat(lane, sizes)
     fresh = np.zeros(len(units) + 1, bool)
     fresh[first] = True
     before = np.append(END_UNIT, units[:-1])
     before[first] = END_UNIT
-    for t in range(0, steps, WINDOW):
-        part = at[t : t + WINDOW]
+    turn = step // WINDOW
+    order = np.argsort(turn, kind="stable")
+    edges = np.searchsorted(turn[order], np.arange(turn.max() + 2))
+    for t, (low, high) in enumerate(zip(edges, edges[1:])):
+        width = int(np.searchsorted(-length, -t * WINDOW, side="left"))
+        mine = order[low:high]
+        part = np.full((WINDOW, width), -1)
+        part[step[mine] - t * WINDOW, lane[mine]] = mine
         real = part >= 0
         yield np.where(real, before[part], END_UNIT), fresh[part] & real, units[part], real, part
 
@@ -255,17 +289,21 @@ def _train(flat: np.ndarray, vocabulary: Vocabulary, rate: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, read, step = Network(flat.copy()), 0, 0
         mean, spread = np.zeros_like(flat), np.zeros_like(flat)
+        slope, tokens = np.zeros_like(flat), 0
         for batch in batches:
             for texts in text_slices(batch.column(0), BLOCK_BYTES):
                 units, sizes, _, _ = vocabulary.look_up(texts)
-                state, read = None, read + len(units)
+                state, read = np.zeros((HIDDEN, LANES), np.float32), read + len(units)
                 for seen, fresh, wanted, real, _ in windows(units, sizes):
-                    state = np.zeros((seen.shape[1], HIDDEN), np.float32) if state is None else state
-                    slope, state = net.gradient(seen, fresh, wanted, real, state)
-                    step += 1
+                    more, state = net.gradient(seen, fresh, wanted, real, state[:, : seen.shape[1]])
+                    slope, tokens = slope + more, tokens + int(real.sum())
+                    if tokens < LEAST_TOKENS:
+                        continue
+                    slope, step = slope / tokens, step + 1
                     mean += 0.1 * (slope - mean)
                     spread += 0.01 * (slope * slope - spread)
                     net.flat -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
+                    slope, tokens = np.zeros_like(flat), 0
         if read:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(net.flat.astype(np.float64) * read), pa.array(np.full(len(flat), float(read)))],
@@ -274,7 +312,7 @@ def _train(flat: np.ndarray, vocabulary: Vocabulary, rate: float) -> Callable:
     return run
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, rate: float = 0.01) -> np.ndarray:
+def train(texts: DataFrame, vocabulary: Vocabulary, rate: float = 0.02) -> np.ndarray:
     """Weights after ``ROUNDS`` rounds over ``texts`` (text, share)."""
     flat = initial_weights(vocabulary.unit_counts)
     for turn in range(ROUNDS):
@@ -298,11 +336,11 @@ def _score(flat: np.ndarray, vocabulary: Vocabulary) -> Callable:
             rows = batch.schema.get_field_index("text")
             for texts in text_slices(batch.column(rows), BLOCK_BYTES):
                 units, sizes, count, word = vocabulary.look_up(texts)
-                chance, state = np.zeros(len(units)), None
+                chance, state = np.zeros(len(units)), np.zeros((HIDDEN, LANES), np.float32)
                 for seen, fresh, wanted, real, at in windows(units, sizes):
-                    hidden, _ = net.states(seen, fresh, np.zeros((seen.shape[1], HIDDEN), np.float32) if state is None else state)
+                    hidden, _ = net.states(seen, fresh, state[:, : seen.shape[1]])
                     state = hidden[-1]
-                    chance[at[real]] = net.log_chances(hidden[real], wanted[real])[0]
+                    chance[at[real]] = net.log_chances(hidden.transpose(1, 0, 2)[:, real], wanted[real])[0]
                 first = np.cumsum(sizes) - sizes
                 model = np.add.reduceat(chance / np.log(10) + inside[units], first)
                 document = np.repeat(np.arange(texts.size), sizes - 1)
