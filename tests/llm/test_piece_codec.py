@@ -3,9 +3,12 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradewind.llm import piece_codec
+from tradewind.llm.rolling import text_slices
 
 
 @pytest.fixture(scope="module")
@@ -15,15 +18,17 @@ def path():
 
 def total(pieces, text, ids):
     """Score of a segmentation, read off its ids."""
-    assert pieces.decode(ids) == text
-    return sum(pieces.byte_score if i in pieces.byte_ids else pieces.score[pieces.text[i].decode()][0] for i in ids)
+    assert pieces.decode(np.array(ids, int)) == text.encode()
+    return float(pieces.score[ids].sum())
 
 
 def best(pieces, text):
     """The best score by recursion over all segmentations."""
-    found = {len(text): 0.0}
-    for at in range(len(text) - 1, -1, -1):
-        found[at] = max(score + found[at + n] for n, score in pieces.options(text, at))
+    raw, found = text.encode(), {len(text.encode()): 0.0}
+    scores = {t: s for t, s in zip(pieces.text, pieces.score) if t}
+    for at in range(len(raw) - 1, -1, -1):
+        found[at] = max(scores.get(raw[at : at + n], pieces.byte_score if n == 1 else -1e9) + found[at + n]
+                        for n in range(1, min(pieces.longest, len(raw) - at) + 1))
     return found[0]
 
 
@@ -35,8 +40,12 @@ def made_up_texts():
 
 def test_best_segmentation(path):
     pieces = piece_codec.Pieces(path)
-    for text in made_up_texts()[1:]:
-        assert total(pieces, text, pieces.encode(text)) == pytest.approx(best(pieces, text))
+    texts = made_up_texts()
+    for part in text_slices(pa.array(texts), 500):
+        ids, edges = pieces.encode(part)
+        for i in range(part.size):
+            text = texts[part.first + i] or ""
+            assert total(pieces, text, ids[edges[i] : edges[i + 1]]) == pytest.approx(best(pieces, text))
 
 
 def test_chunks_give_the_same_score(spark, path, monkeypatch):

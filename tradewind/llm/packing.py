@@ -31,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.llm.rolling import TextSlice, text_slices
+from tradewind.llm.word_ids import WordIds
 from tradewind.sources.tables import read_table
 
 LENGTH = 2048
@@ -39,66 +40,35 @@ SENTENCE_COST, WORD_COST = 4, 24
 STRETCH = 1 << 21
 #: In a long stretch without a sentence's end, a cut is possible after every so many tokens.
 FORCED_EVERY = 64
-#: Words whose tokens a task remembers; beyond that it forgets them.
-REMEMBERED = 1_500_000
 #: Texts encoded together, in bytes.
 BLOCK_BYTES = 4 << 20
 _PIECE = "length long, start long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokens:
-    """Token ids of texts by a tokenizer that never joins text across white space.
-
-    Each distinct word is encoded once and remembered by its hash, which costs a fraction of
-    encoding whole texts.
-    """
+    """Token ids of texts by a tokenizer that never joins text across white space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.known = WordIds(self._encode_words)
 
-    def _learn(self, texts: TextSlice, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        raw = texts.data.tobytes()
+    def _encode_words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        raw, ids = data.tobytes(), []
         words = [raw[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
-        ids: list[int] = []
         sizes = np.empty(len(words), np.int64)
         for i in range(0, len(words), 20_000):
             for j, found in enumerate(self.tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False), i):
                 own = found.ids
                 sizes[j] = len(own)
                 ids += own
-        first = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
-        every = np.concatenate([self.words, hashes])
-        order = np.argsort(every, kind="stable")
-        self.words, self.first = every[order], np.concatenate([self.first, first])[order]
-        self.size = np.concatenate([self.size, sizes])[order]
-
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return place, self.words[place] == hashes
+        return np.array(ids, np.uint32), sizes
 
     def encode(self, texts: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text: its ids with the end token, and the number of ids up to the end of each sentence."""
         words = texts.words()
-        distinct, some, code = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.words) > REMEMBERED:
-            self.forget()
-        new = np.flatnonzero(~self._places(distinct)[1])
-        if len(new):
-            self._learn(texts, distinct[new], words.start[some[new]], words.end[some[new]])
-        place = self._places(distinct)[0][code]
-        size, total = self.size[place], np.zeros(len(place) + 1, np.int64)
-        np.cumsum(size, out=total[1:])
-        ids = self.ids[np.repeat(self.first[place] - total[:-1], size) + np.arange(total[-1])]
+        ids, total = self.known.look_up(texts.data, words.hash, words.start, words.end)
         edge = total[words.bounds]
         ids = np.insert(ids, edge[1:], np.uint32(END))
         closing = np.flatnonzero(np.isin(texts.data[words.end - 1], list(b".!?")))

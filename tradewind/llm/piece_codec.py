@@ -2,13 +2,13 @@
 
 An encoding is the segmentation with the highest sum of piece scores.  The vocabulary file
 ranks its pieces; a piece of rank r scores ``-log(r + 1)`` less ``PIECE_COST``, by Zipf's law.
-Characters without a piece become one piece for each of their bytes.
+Every byte is also a piece of its own, with a low score, so every text has an encoding.
 
 No piece spans the start of a word (a run of spaces and what follows it), so the best
 segmentation is found word by word, and each distinct word once.
 
 A text of more than ``CHUNK`` characters is cut into chunks that are encoded in parallel.  A
-piece may reach over a chunk's end by up to ``reach`` characters; that number is the state
+piece may reach over a chunk's end; the number of bytes by which it does is the state
 between two chunks.  Each chunk yields a matrix with the best score for each state before and
 after it.  These matrices combine by (max, +), which is associative, so a scan in log(n) steps
 gives the best state at each boundary.  Each chunk then traces its own pieces back.
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -33,120 +32,171 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.llm.rolling import TextSlice, byte_codes, gram_hash, prefix_sums, span_hash, text_slices
 from tradewind.llm.staging import original_id, row_key, stage
+from tradewind.llm.word_ids import WordIds
 from tradewind.sources.tables import read_table
 
 CHUNK = 1 << 17
 PIECE_COST = 4.0
-REMEMBERED = 400_000
-_WORD = re.compile(r" *[^ \n]+|\n| +")
+#: Texts encoded together, in bytes.
+BLOCK_BYTES = 4 << 20
 _LOW = -1e18
 
 
 class Pieces:
-    """A vocabulary file's pieces, with spaces written as spaces."""
+    """A vocabulary file's pieces as byte strings, with spaces written as spaces."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        size = model.get_piece_size()
-        self.score: dict[str, tuple[float, int]] = {}
-        self.bytes, self.text = [0] * 256, [b""] * size
-        for i in range(size):
-            piece = model.id_to_piece(i)
+        count = model.get_piece_size()
+        self.text, self.bytes, scores, ids = [b""] * count, np.zeros(256, np.int64), [], []
+        for i in range(count):
             if model.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
-                self.text[i] = bytes([int(piece[3:5], 16)])
+                value = int(model.id_to_piece(i)[3:5], 16)
+                self.bytes[value], self.text[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                piece = piece.replace("▁", " ")
-                self.score[piece] = (-math.log(i + 1) - PIECE_COST, i)
-                self.text[i] = piece.encode()
-        self.byte_score = -math.log(size) - PIECE_COST
-        self.longest = max(map(len, self.score))
-        self.known: dict[str, list[int]] = {}
-
-    def options(self, text: str, at: int) -> Iterator[tuple[int, float]]:
-        """Lengths and scores of the pieces that start at ``at``."""
-        single = False
-        for n in range(1, min(self.longest, len(text) - at) + 1):
-            found = self.score.get(text[at : at + n])
-            if found:
-                single |= n == 1
-                yield n, found[0]
-        if not single:
-            yield 1, self.byte_score * len(text[at].encode())
-
-    def ids(self, piece: str) -> list[int]:
-        found = self.score.get(piece)
-        return [found[1]] if found else [self.bytes[b] for b in piece.encode()]
-
-    def forward(self, text: str, scores: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best scores of reaching each place, given those of the first places; pieces start before ``end``."""
-        best = np.full(len(text) + 1, _LOW)
-        best[: len(scores)] = scores[: len(text) + 1]
-        best, back = best.tolist(), [0] * (len(text) + 1)
-        for at in range(end):
-            if best[at] > _LOW / 2:
-                for n, score in self.options(text, at):
-                    if best[at] + score > best[at + n]:
-                        best[at + n], back[at + n] = best[at] + score, at
-        return np.array(best), np.array(back)
-
-    def trace(self, text: str, begin: int, end: int, last: int) -> list[int]:
-        """Pieces of the best way from ``begin`` to ``end``, all starting before ``last``."""
-        _, back = self.forward(text[:end], np.concatenate([np.full(begin, _LOW), [0.0]]), min(last, end))
-        out, at = [], end
-        while at > begin:
-            out.append(self.ids(text[back[at] : at]))
-            at = int(back[at])
-        return [i for ids in reversed(out) for i in ids]
-
-    def encode(self, text: str) -> list[int]:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        out: list[int] = []
-        for word in _WORD.findall(text):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self.trace(word, 0, len(word), len(word))
-                if len(word) < 100:
-                    self.known[word] = ids
-            out += ids
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, ids)).decode()
+                self.text[i] = model.id_to_piece(i).replace("▁", " ").encode()
+                ids.append(i)
+        self.byte_score = -math.log(count) - PIECE_COST
+        self.score = np.full(count, self.byte_score)
+        self.score[ids] = -np.log(np.array(ids) + 1.0) - PIECE_COST
+        sizes = np.array([len(t) for t in self.text])
+        self.size, self.longest = sizes, int(sizes.max())
+        self.first = np.cumsum(sizes) - sizes
+        self.letters = np.frombuffer(b"".join(self.text), np.uint8)
+        hashes = span_hash(prefix_sums(byte_codes(self.letters)), self.first[ids], (self.first + sizes)[ids])
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], np.array(ids)[order]
+        self.possible = np.zeros(1 << 22, bool)
+        self.possible[self.hashes >> np.uint64(42)] = True
+        self.known = WordIds(self.segment)
+
+    def hits(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and id of every piece that occurs in ``data`` and ends within the ``left`` bytes from its start."""
+        prefix = prefix_sums(byte_codes(data))
+        starts, ids = [np.arange(len(data))], [self.bytes[data]]
+        for size in range(1, min(self.longest, len(data)) + 1):
+            grams = gram_hash(prefix, size)
+            at = np.flatnonzero(self.possible[grams >> np.uint64(42)] & (left[: len(grams)] >= size))
+            place = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
+            real = self.hashes[place] == grams[at]
+            starts.append(at[real])
+            ids.append(self.ids[place[real]])
+        return np.concatenate(starts), np.concatenate(ids)
+
+    def ways(self, start: np.ndarray, piece: np.ndarray, step: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Fill ``best`` (places, states) with the best score of reaching each place; returns the last piece on the way there.
+
+        ``step`` is the turn of each piece: its start counted from its word's.  Words take their turns side by side.
+        """
+        order = np.argsort(step, kind="stable")
+        start, piece, score = start[order], piece[order], self.score[piece[order]]
+        end, last = start + self.size[piece], np.zeros(len(best), np.int64)
+        edges = np.searchsorted(step[order], np.arange(int(step.max()) + 2)) if len(step) else np.zeros(1, int)
+        for low, high in zip(edges, edges[1:]):
+            reached = best[start[low:high]] + score[low:high, None]
+            target = end[low:high]
+            before = best[target]
+            last[target] = np.where(reached[:, 0] > before[:, 0], piece[low:high], last[target])
+            best[target] = np.maximum(reached, before)
+        return last
+
+    def segment(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the best segmentation of each word, in a row, and their number for each word."""
+        size = end - start
+        base = np.cumsum(size + 1) - size - 1  # one place more than bytes for each word
+        word = np.repeat(np.arange(len(size)), size + 1)
+        step = np.arange(len(word)) - base[word]
+        own = np.append(data, np.uint8(0))[start[word] + step]
+        at, piece = self.hits(own, size[word] - step)
+        real = step[at] < size[word[at]]
+        at, piece = at[real], piece[real]
+        best = np.full((len(word), 1), _LOW)
+        best[base] = 0
+        last = self.ways(at, piece, step[at], best)
+        return self.trace(last, base, base + size)
+
+    def trace(self, last: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow the pieces back from ``end`` to ``begin`` for all words at once."""
+        words, ids, active, place = [], [], np.flatnonzero(end > begin), end.copy()
+        while len(active):
+            piece = last[place[active]]
+            words.append(active)
+            ids.append(piece)
+            place[active] -= self.size[piece]
+            active = active[place[active] > begin[active]]
+        if not ids:
+            return np.zeros(0, np.int64), np.zeros(len(begin), np.int64)
+        word = np.concatenate(words)[::-1]
+        return np.concatenate(ids)[::-1][np.argsort(word, kind="stable")], np.bincount(word, minlength=len(begin))
+
+    def encode(self, texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many there are before each text and after the last."""
+        start = word_starts(texts.data, texts.bounds)
+        end = np.append(start[1:], len(texts.data))
+        hashes = span_hash(prefix_sums(byte_codes(texts.data)), start, end)
+        ids, total = self.known.look_up(texts.data, hashes, start, end)
+        return ids, total[np.searchsorted(start, texts.bounds)]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        size = self.size[ids]
+        total = np.cumsum(size)
+        return self.letters[np.repeat(self.first[ids] - total + size, size) + np.arange(size.sum())].tobytes()
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best score from each state before a chunk of ``size`` characters to each state after it.
 
         ``text`` goes on beyond the chunk by what a piece may reach over.  Between the first
-        and the last start of a word, all ways share the same places, so that part counts once.
+        and the last start of a word all ways share the same places, so that part counts once.
         """
-        reach, states = self.longest - 1, self.longest
-        cuts = [m.start() for m in _WORD.finditer(text, 0, size) if reach < m.start()]
-        out = np.full((states, states), _LOW)
-        ends = min(len(text) - size, reach) + 1
-        if not cuts:
-            for s in range(min(states, size + 1)):
-                best, _ = self.forward(text, np.concatenate([np.full(s, _LOW), [0.0]]), size)
-                out[s, :ends] = best[size : size + ends]
-            return out
-        first, last = cuts[0], cuts[-1]
-        middle = sum(self._score(w) for w in _WORD.findall(text[first:last]))
-        tail, _ = self.forward(text[last:], np.zeros(1), size - last)
-        for s in range(states):
-            head, _ = self.forward(text[:first], np.concatenate([np.full(s, _LOW), [0.0]]), first)
-            out[s, :ends] = head[first] + middle + tail[size - last : size - last + ends]
+        data, size, states = np.frombuffer(text.encode(), np.uint8), len(text[:size].encode()), self.longest
+        out, after = np.full((states, states), _LOW), min(len(data) - size, states - 1) + 1
+        cuts = word_starts(data[:size], np.array([0, size]))
+        cuts = cuts[cuts >= states]
+        first, last = (cuts[0], cuts[-1]) if len(cuts) else (0, 0)
+        tail = np.full((len(data) - last + 1, 1 if first else states), _LOW)
+        if first:
+            tail[0] = 0
+        else:
+            np.fill_diagonal(tail, 0)
+        at, piece = self.hits(data[last:], len(data) - last - np.arange(len(data) - last))
+        mine = at < size - last
+        self.ways(at[mine], piece[mine], at[mine], tail)
+        if first:
+            head = np.full((first + 1, states), _LOW)
+            np.fill_diagonal(head, 0)
+            at, piece = self.hits(data[:first], first - np.arange(first))
+            self.ways(at, piece, at, head)
+            ids, _ = self.encode(TextSlice(data[first:last], np.array([0, last - first]), 0))
+            tail = tail + head[first] + self.score[ids].sum()
+        out[:, :after] = tail[size - last : size - last + after].T
         return out
 
-    def _score(self, word: str) -> float:
-        return sum(self.byte_score if i in self.byte_ids else self.score[self.text[i].decode()][0] for i in self.encode(word))
-
-    @property
-    def byte_ids(self) -> set[int]:
-        return self.__dict__.setdefault("_byte_ids", set(self.bytes))
+    def between(self, text: str, size: int, before: int, after: int) -> np.ndarray:
+        """Ids of a chunk's best way from one state to another."""
+        data, size = np.frombuffer(text.encode(), np.uint8), len(text[:size].encode())
+        data = data[before : size + after]
+        cuts = word_starts(data, np.array([0, len(data)]))
+        cuts = cuts[cuts <= size - before]
+        last = cuts[-1] if len(cuts) else 0
+        ids, _ = self.encode(TextSlice(data[:last], np.array([0, last]), 0))
+        at, piece = self.hits(data[last:], len(data) - last - np.arange(len(data) - last))
+        mine = at < size - before - last
+        best = np.full((len(data) - last + 1, 1), _LOW)
+        best[0] = 0
+        way = self.ways(at[mine], piece[mine], at[mine], best)
+        return np.concatenate([ids, self.trace(way, np.zeros(1, int), np.array([len(data) - last]))[0]])
+
+
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where words start: at a run of spaces, at and after a line feed, and at the start of a text."""
+    start = np.ones(len(data), bool)
+    start[1:] = ((data[1:] == 32) & (data[:-1] != 32)) | (data[1:] == 10) | (data[:-1] == 10)
+    start[bounds[:-1][bounds[:-1] < len(data)]] = True
+    return np.flatnonzero(start)
 
 
 @lru_cache(maxsize=1)
@@ -175,10 +225,11 @@ def _encode_texts(path: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
         for batch in batches:
-            for row in range(0, batch.num_rows, 500):
-                part = batch.slice(row, 500)
-                ids = [np.array(pieces.encode(t or ""), np.int32) for t in part.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.list_(pa.int32()))], names=["doc", "tag", "ids"])
+            for texts in text_slices(batch.column(2), BLOCK_BYTES):
+                ids, edges = pieces.encode(texts)
+                part = batch.slice(texts.first, texts.size)
+                own = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), own], names=["doc", "tag", "ids"])
 
     return run
 
@@ -204,7 +255,7 @@ def _trace_chunks(path: str) -> Callable:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(path)
         for frame in frames:
-            ids = [pieces.trace(t, a, n + b, n) for t, n, a, b in zip(frame.text, frame["size"], frame.before, frame.after)]
+            ids = [pieces.between(t, n, a, b) for t, n, a, b in zip(frame.text, frame["size"], frame.before, frame.after)]
             yield frame[["doc", "tag", "chunk"]].assign(ids=ids)
 
     return run
@@ -239,7 +290,7 @@ def decode(encoded: DataFrame, vocabulary: str, into: str = "text") -> DataFrame
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
         pieces = _pieces(vocabulary)
-        return ids.map(lambda own: pieces.decode(own.tolist()))
+        return ids.map(lambda own: pieces.decode(own).decode())
 
     return encoded.withColumn(into, text("ids"))
 
