@@ -36,6 +36,8 @@ from tradewind.sources.tables import read_table
 
 LENGTH = 2048
 END = 1
+#: A special token of the tokenizer's.
+BETWEEN = b"<|startoftext|>"
 SENTENCE_COST, WORD_COST = 4, 24
 STRETCH = 1 << 21
 #: In a long stretch without a sentence's end, a cut is possible after every so many tokens.
@@ -52,18 +54,27 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.between = self.tokenizer.token_to_id(BETWEEN.decode())
         self.known = WordIds(self._encode_words)
 
     def _encode_words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        raw, ids = data.tobytes(), []
-        words = [raw[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
-        sizes = np.empty(len(words), np.int64)
-        for i in range(0, len(words), 20_000):
-            for j, found in enumerate(self.tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False), i):
-                own = found.ids
-                sizes[j] = len(own)
-                ids += own
-        return np.array(ids, np.uint32), sizes
+        """Encode many words as one text, with a special token between them to tell their ids apart."""
+        raw = data.tobytes()
+        words = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        odd = {i: w for i, w in enumerate(words) if BETWEEN in w}  # encoded by themselves
+        for i in odd:
+            words[i] = b""
+        texts = [BETWEEN.join([*words[i : i + 2000], b""]).decode() for i in range(0, len(words), 2000)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(f.ids, np.uint32) for f in found])
+        marks = np.flatnonzero(ids == self.between)
+        sizes = np.diff(marks, prepend=-1) - 1
+        if not odd:
+            return np.delete(ids, marks), sizes
+        own = np.split(np.delete(ids, marks), np.cumsum(sizes)[:-1])
+        for i, word in odd.items():
+            own[i] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(own), np.array([len(x) for x in own])
 
     def encode(self, texts: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text: its ids with the end token, and the number of ids up to the end of each sentence."""
