@@ -40,7 +40,7 @@ HIDDEN, GROUPS, WIDTH = 16, 16, 16
 UNITS, CLUSTERS = GROUPS * WIDTH, 64
 SINGLES = UNITS - CLUSTERS - 1
 HEAD = 1 << 16
-WINDOW, LANES, ROUNDS = 16, 256, 2
+WINDOW, LANES, ROUNDS = 32, 256, 2
 #: Weights change once the gradient covers so many tokens.
 LEAST_TOKENS = 512
 END_UNIT = 0
