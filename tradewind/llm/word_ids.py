@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Words that a worker process remembers; beyond that it forgets them and starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 
 
 class WordIds:
