@@ -35,6 +35,12 @@ def test_rollup_prunes_columns(spark, small):
     assert "struct<stock_symbol:string,date:string,stock_price_open:string,stock_volume:string>" in plan
 
 
-def test_venue_shares_shuffle_once(spark, small):
-    plan = _plan(stocks.venue_volume_share(spark, small))
-    assert plan.count("Exchange hashpartitioning") == 1
+@pytest.mark.parametrize("job", [stocks.venue_volume_share, logs.burst_clients])
+def test_rows_are_summed_before_the_first_shuffle(spark, small, job):
+    plan = _plan(job(spark, small))
+    lowest = plan[: plan.rindex("FileScan")].rindex("Exchange hashpartitioning")
+    assert "partial_" in plan[lowest:]
+
+
+def test_items_are_decoded_without_a_shuffle(spark, small):
+    assert "Exchange" not in _plan(stores.items_decode(spark, small))

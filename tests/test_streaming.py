@@ -2,22 +2,52 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradewind.plans import stores
 from tradewind.sources import jdbc
 from tradewind.streaming import logs as slogs
-from tradewind.streaming.common import table_stream
+from tradewind.streaming.common import stream_parquet, table_stream
 
 
-def test_ingest_restart_does_not_repeat(spark, small, scratch):
-    out, ck = f"{scratch}/records", f"{scratch}/ck"
-    slogs.run_log_ingest(table_stream(spark, small, "edge_log_lines"), out, ck)
-    first = spark.read.parquet(out).count()
-    slogs.run_log_ingest(table_stream(spark, small, "edge_log_lines"), out, ck)
-    assert spark.read.parquet(out).count() == first
-    pairs = spark.read.parquet(out).select("log_file", "line_no").distinct().count()
-    assert pairs == first
+def arrive(spark, small, folder, turn):
+    """Write part of the log lines to ``folder``: files out of hour order, the last with a late re-delivery."""
+    lines = spark.read.parquet(f"{small}/edge_log_lines.parquet")
+    share = F.pmod(F.xxhash64("log_file"), F.lit(4))
+    part = lines.where(share == turn)
+    if turn == 3:
+        part = part.unionByName(lines.where(share == 0))
+    part.coalesce(1).write.mode("append").parquet(folder)
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_files_out_of_order_and_restarts_lose_and_repeat_nothing(spark, small, scratch):
+    arrived = f"{scratch}/lines"
+    for turn in (2, 0, 3, 1):
+        arrive(spark, small, arrived, turn)
+        if turn in (0, 1):  # two runs, with new files in between
+            stream = stream_parquet(spark, arrived, max_files_per_trigger=1)
+            slogs.run_log_ingest(stream, f"{scratch}/records", f"{scratch}/ledger", f"{scratch}/ck1")
+            slogs.run_window_counts(stream, f"{scratch}/counts", f"{scratch}/late", f"{scratch}/ck2", 300)
+    spark.read.parquet(arrived).coalesce(1).write.parquet(f"{scratch}/whole/edge_log_lines.parquet")
+    assert rows(slogs.ingested_records(spark, f"{scratch}/records")) == rows(slogs.streaming_log_ingest(spark, f"{scratch}/whole"))
+    whole = table_stream(spark, f"{scratch}/whole", "edge_log_lines")
+    slogs.run_window_counts(whole, f"{scratch}/counts1", f"{scratch}/late1", f"{scratch}/ck3", 300)
+    final = rows(slogs.closed_windows(spark, f"{scratch}/counts", 300))
+    assert final == rows(slogs.closed_windows(spark, f"{scratch}/counts1", 300))
+    middle = datetime(2026, 10, 12, tzinfo=timezone.utc)
+    early = slogs.closed_windows(spark, f"{scratch}/counts", 300, delivered_until=middle)
+    late = slogs.closed_windows(spark, f"{scratch}/counts", 300, delivered_after=middle)
+    assert early.count() and late.count() and sorted(rows(early) + rows(late)) == final
+
+
+def test_alerts_need_requests_and_errors(spark):
+    windows = spark.createDataFrame([("A", 20, 1), ("B", 19, 19), ("C", 40, 1), ("D", 100, 50)], "edge_location string, requests long, errors long")
+    assert {r.edge_location: r.error_share for r in slogs.status_alerts(windows).collect()} == {"A": 0.05, "D": 0.5}
 
 
 def test_running_counts_restart(spark, small, scratch):
@@ -42,3 +72,13 @@ def test_incremental_backup_reruns_add_nothing(spark, small, scratch):
     everything = spark.read.parquet(f"{scratch}/b/batches")
     assert everything.count() == expected
     assert everything.select("quote_id").distinct().count() == expected
+
+
+def test_an_unreadable_watermark_stops_the_backup(spark, small, scratch):
+    url = jdbc.derby_url(f"{scratch}/db")
+    jdbc.replace_table(spark.read.parquet(f"{small}/quote_rows.parquet").limit(50), url, "Q")
+    before = stores.incremental_backup(spark, url, "Q", f"{scratch}/b").count()
+    spark.createDataFrame([("not a watermark",)], "value string").write.mode("overwrite").text(f"{scratch}/b/watermarks")
+    with pytest.raises(Exception):
+        stores.incremental_backup(spark, url, "Q", f"{scratch}/b")
+    assert spark.read.parquet(f"{scratch}/b/batches").count() == before == 50

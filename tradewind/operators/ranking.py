@@ -10,7 +10,7 @@ the work is split.
 
 For each distinct score s, taken from the highest down, TP(s) and FP(s) count
 positives and negatives scoring at least s.
-- ROC area = sum over s of neg(s) * (TP(s) - pos(s) + pos(s) / 2) / (P * N):
+- ROC area = sum over s of neg(s) * (TP(s) - pos(s) + pos(s) / 2) / (P.cast("double") * N):
   the chance a random positive outscores a random negative, ties counting half.
 - PR area: trapezoids between consecutive (recall, precision) points,
   starting from recall 0 at the first point's precision.
@@ -31,7 +31,7 @@ def ranking_areas(scored: DataFrame, score_col: str, label_col: str, ranges: int
     )
     # A bounded list of cut points (at most ranges - 1 numbers) reaches the driver.
     cuts = per_score.approxQuantile("s", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
+    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None) or {0.0}) + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="s", outputCol="r", handleInvalid="keep").transform(per_score)
     totals = ranged.groupBy("r").agg(F.sum("pos").alias("rp"), F.sum("neg").alias("rn"))
     above = Window.orderBy(F.col("r").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -48,20 +48,20 @@ def ranking_areas(scored: DataFrame, score_col: str, label_col: str, ranges: int
         (F.col("on") + F.sum("neg").over(within)).alias("fp"),
     )
     counts = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    P = counts.select("P").scalar()
-    N = counts.select("N").scalar()
+    P = F.coalesce(counts.select("P").scalar(), F.lit(0))
+    N = F.coalesce(counts.select("N").scalar(), F.lit(0))
     prev_tp = F.col("tp") - F.col("pos")
     prev_fp = F.col("fp") - F.col("neg")
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     prev_precision = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(precision)
     recall_step = F.try_divide(F.col("pos"), P)
     areas = cum.agg(
-        F.sum(F.col("neg") * (prev_tp + F.col("pos") / 2.0)).alias("roc_num"),
+        F.sum(F.col("neg").cast("double") * (prev_tp + F.col("pos") / 2.0)).alias("roc_num"),
         F.sum(recall_step * (precision + prev_precision) / 2.0).alias("pr"),
     )
     both = (P > 0) & (N > 0)
     return areas.select(
-        F.when(both, F.try_divide(F.col("roc_num"), P * N)).alias("roc_auc"),
+        F.when(both, F.try_divide(F.col("roc_num"), P.cast("double") * N)).alias("roc_auc"),
         F.when(both, F.col("pr")).alias("pr_auc"),
         F.coalesce(P, F.lit(0)).cast("long").alias("positives"),
         F.coalesce(N, F.lit(0)).cast("long").alias("negatives"),

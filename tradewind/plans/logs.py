@@ -217,30 +217,16 @@ def referer_host_top(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bursting_clients(lines: DataFrame, threshold: int = 200) -> DataFrame:
     """(client IP, UTC hour) pairs with at least ``threshold`` records.
 
-    The logs are scanned once: records collapse to counts per (client, hour,
-    URI, agent) with map-side combining - a bot repeating the same request
-    becomes one row per task - and those counts are hash-partitioned by
-    (client, hour) once.  Requests, distinct URIs and the top agent are then
-    all computed inside those partitions without another shuffle.
+    URIs and agents are counted apart, each first by its own value, so that a
+    hot client's hour is spread over tasks by URI and by agent.
     """
     timed = _timed(lines).select("client_ip", floor_instant("instant", HOUR).alias("hour"), "uri_stem", "user_agent")
-    cells = (
-        timed.groupBy("client_ip", "hour", "uri_stem", "user_agent").agg(F.count(F.lit(1)).alias("n"))
-        .repartition("client_ip", "hour")
-    )
-    # An agent's total within its (client, hour) rides along on each row; the
-    # window and the aggregate both reuse the (client, hour) partitioning.
-    agent_total = F.sum("n").over(Window.partitionBy("client_ip", "hour", "user_agent"))
-    return (
-        cells.withColumn("agent_n", agent_total)
-        .groupBy("client_ip", "hour")
-        .agg(
-            F.sum("n").alias("requests"),
-            F.count_distinct("uri_stem").alias("distinct_uris"),
-            F.min_by("user_agent", F.struct(-F.col("agent_n"), F.col("user_agent"))).alias("top_agent"),
-        )
-        .where(F.col("requests") >= threshold)
-    )
+    hour = ["client_ip", "hour"]
+    uris = timed.groupBy(*hour, "uri_stem").agg(F.count(F.lit(1)).alias("n"))
+    busy = uris.groupBy(*hour).agg(F.sum("n").alias("requests"), F.count("uri_stem").alias("distinct_uris"))
+    agents = timed.groupBy(*hour, "user_agent").agg(F.count(F.lit(1)).alias("n"))
+    top = agents.groupBy(*hour).agg(F.min_by("user_agent", F.struct(-F.col("n"), F.col("user_agent"))).alias("top_agent"))
+    return busy.where(F.col("requests") >= threshold).join(top, hour)
 
 
 def burst_clients(spark: SparkSession, tables_dir: str) -> DataFrame:

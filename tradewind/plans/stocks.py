@@ -168,7 +168,8 @@ def load_typed_parquet(rows: DataFrame, out_path: str, quarantine_path: str) ->
         F.col("raw_stock_symbol").alias("stock_symbol"),
         F.col("t_date").alias("date"),
         *[
-            (F.col(f"t_{c}").cast("bigint") if c == "stock_volume" else F.col(f"t_{c}")).alias(c)
+            (F.coalesce(F.col(f"raw_{c}").try_cast("bigint"), F.col(f"t_{c}").cast("bigint")) if c == "stock_volume"
+             else F.col(f"t_{c}")).alias(c)
             for c in STOCK_NUMERIC
         ],
         F.year("t_date").alias("year"),
@@ -215,14 +216,10 @@ def daily_top_volume_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def venue_shares(rows: DataFrame) -> DataFrame:
     """Each venue's volume and share of its symbol-day's total volume.
 
-    Rows are hash-partitioned by (symbol, date) once; the per-venue
-    aggregate and the per-symbol-day window both reuse that partitioning.
+    Rows are summed per venue before and after the first shuffle; the window
+    over a symbol's day then sees one row for each venue.
     """
-    per_venue = (
-        rows.repartition("stock_symbol", "date")
-        .groupBy("stock_symbol", "date", "exchange")
-        .agg(F.sum(lenient_double("stock_volume")).alias("volume"))
-    )
+    per_venue = rows.groupBy("stock_symbol", "date", "exchange").agg(F.sum(lenient_double("stock_volume")).alias("volume"))
     total = F.sum("volume").over(Window.partitionBy("stock_symbol", "date"))
     return per_venue.withColumn("share", F.when(total != 0, F.col("volume") / total))
 

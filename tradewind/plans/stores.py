@@ -28,7 +28,7 @@ from tradewind.schemas import (
     STOCK_COLUMNS,
     STOCK_NUMERIC,
 )
-from tradewind.session import new_run_dir
+from tradewind.session import new_run_dir, path_exists
 from tradewind.sources import index as ix
 from tradewind.sources import items as it
 from tradewind.sources import jdbc
@@ -59,7 +59,7 @@ def _table(spark, tables_dir, name):
 
 def store_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The item store export as (id, item_json, item), one row per item."""
-    items = it.distinct_items(it.parse_items(_table(spark, tables_dir, "stock_items")))
+    items = it.parse_items(_table(spark, tables_dir, "stock_items"))
     return items.select(it.attribute("id").alias("id"), "item_json", "item")
 
 
@@ -202,7 +202,7 @@ def index_stock_rows(
     """Key, timestamp and type text stock rows, then index them keyed by id.
 
     Rows with a numeric column that is null or unreadable are quarantined
-    (one row per offending column) instead of indexed.  ``process_time`` is
+    instead of indexed, whole and with the names of the offending columns.  ``process_time`` is
     the run's start as 'yyyy-MM-dd HH:mm:ss' in session time, one value per
     run (injectable for reproducible runs).
     """
@@ -211,7 +211,8 @@ def index_stock_rows(
     ok = F.lit(True)
     for c in STOCK_NUMERIC:
         ok = ok & lenient_double(c).isNotNull()
-    strict_violations(rows.where(~ok)).write.mode("errorifexists").parquet(quarantine_path)
+    reasons = F.filter(F.array(*[F.when(lenient_double(c).isNull(), F.lit(c)) for c in STOCK_NUMERIC]), lambda c: c.isNotNull())
+    rows.where(~ok).select(*STOCK_COLUMNS, reasons.alias("bad_columns")).write.mode("errorifexists").parquet(quarantine_path)
     chosen = latest_by_text_row(rows.where(ok))
     stamp = F.lit(process_time) if process_time else F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss")
     typed = chosen.select(
@@ -379,11 +380,9 @@ def incremental_backup(spark: SparkSession, url: str, table: str, backup_path: s
     Returns the rows of the batch just written.
     """
     marks_path = f"{backup_path}/watermarks"
-    try:
-        marks = spark.read.parquet(marks_path)
-        last = marks.orderBy(F.col("n").desc()).first()
-    except Exception:  # no watermark saved yet
-        last = None
+    last = None
+    if path_exists(spark, marks_path):  # a watermark that can't be read stops the job
+        last = spark.read.schema("n int, watermark timestamp").parquet(marks_path).orderBy(F.col("n").desc()).first()
     n = 0 if last is None else last["n"] + 1
     rows = jdbc.read_table(spark, url, table, user, password, partition_column=partition_column)
     upd = [c for c in rows.columns if c.lower() == "updated_at"][0]
@@ -478,7 +477,7 @@ def rollup_three_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the same jobs restated in DuckDB SQL, as independent checks --------------------------
 
-_ITEMS_CTE = "items AS (SELECT DISTINCT item_json FROM stock_items)"
+_ITEMS_CTE = "items AS (SELECT item_json FROM stock_items)"
 _ITEM_TYPED = ", ".join(
     [f"{item_attr(n)} AS {n}" for n in ("id", "exchange", "stock_symbol", "date")]
     + [f"{duckdb_number(item_attr(n))} AS {n}" for n in STOCK_NUMERIC]

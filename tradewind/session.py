@@ -51,6 +51,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tradewind/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Is there a file or folder at ``path``?  Any other failure to look is raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for libraries that need a plain local path."""
     if path.startswith("file://"):

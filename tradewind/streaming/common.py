@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: sources, running to completion, window flush."""
+"""Shared pieces of the streaming jobs: sources, running to completion."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", max_files_per_trigger=1)
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", max_files_per_trigger)
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -33,12 +33,3 @@ def run_available(writer: DataStreamWriter) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def open_aggregation_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Rows of a streaming aggregation still held in state (windows not yet closed).
-
-    At the end of the input no further record can fall into them, so the
-    end-of-input flush reads them from the checkpoint's state store.
-    """
-    return spark.read.format("statestore").load(checkpoint)

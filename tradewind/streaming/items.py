@@ -3,16 +3,15 @@
 The store at stream start is the base; each micro-batch writes the items it
 puts into ``puts/batch=<id>`` (overwriting a replayed attempt of the same
 batch).  For every id it touches, a batch keeps the greatest row by the nine
-stock columns as text among the batch rows and all earlier puts of that id,
-so the kept row does not depend on arrival order.  The current store is the
-base without the put ids plus the newest put per id, compacted into a new
-store folder at the end of the run.
+stock columns as text.  The current store is the base without the put ids
+plus the greatest put per id of all batches, compacted into a new store
+folder at the end of the run; so the kept row does not depend on arrival
+order, and no batch reads an earlier one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradewind.functions.keys import stock_id
 from tradewind.operators.merge import replace_by_key, winners
@@ -24,26 +23,18 @@ from tradewind.streaming.common import run_available, table_stream
 
 
 def run_item_puts(rows: DataFrame, puts_path: str, checkpoint: str) -> None:
-    spark = rows.sparkSession
-
     def put(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select(*STOCK_COLUMNS).withColumn("id", stock_id("stock_symbol", "date"))
-        try:
-            earlier = spark.read.parquet(puts_path).where(F.col("batch") < batch_id).select("id", *STOCK_COLUMNS)
-            earlier = earlier.join(keyed.select("id").distinct(), "id", "left_semi")
-            candidates = keyed.unionByName(earlier)
-        except Exception:  # no earlier puts yet
-            candidates = keyed
-        winners(candidates, ["id"], STOCK_COLUMNS).write.mode("overwrite").parquet(f"{puts_path}/batch={batch_id}")
+        winners(keyed, ["id"], STOCK_COLUMNS).write.mode("overwrite").parquet(f"{puts_path}/batch={batch_id}")
 
     run_available(rows.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint))
 
 
 def compact_store(base: DataFrame, puts_path: str, out_path: str) -> DataFrame:
-    """Write the current store (base with put ids replaced by their newest put) as item JSON lines."""
+    """Write the current store (base with put ids replaced by their greatest put) as item JSON lines."""
     spark = base.sparkSession
     puts = spark.read.parquet(puts_path)
-    newest = winners(puts, ["id"], ["batch"]).select("id", *STOCK_COLUMNS)
+    newest = winners(puts, ["id"], STOCK_COLUMNS).select("id", *STOCK_COLUMNS)
     put_items = newest.select("id", it.encode_items(newest, ["id"] + STOCK_COLUMNS, all_text=True).alias("item"))
     merged = replace_by_key(base.select("id", "item"), put_items, ["id"])
     it.write_item_store(merged, out_path)

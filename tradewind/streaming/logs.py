@@ -1,16 +1,13 @@
 """Streaming access-log jobs: running top clients, minute counts, alerts and ingestion.
 
-Each job reads arriving log lines as a stream, keeps its running state in a
-checkpoint and writes through an exactly-once sink (the Parquet file sink,
-whose commit log hides files of unfinished batches) or through
-``foreachBatch`` writers that overwrite a folder named by the batch id, so a
-replayed batch replaces its own output instead of adding to it.
-
-Late records are decided per record, not by arrival: a record is late when
-its instant is more than two hours before the delivery hour named in its
-file name.  Windowed aggregations use an event-time watermark one hour wider
-than that bound, and at the end of the input the windows still open are
-flushed from the checkpoint's state store.
+Log files may arrive in any order and more than once, so no job drops a line for
+arriving late.  Each micro-batch writes what it found to a folder named by its batch id; a
+replayed batch replaces its own output instead of adding to it.  Windowed jobs write partial
+counts, and the counts of all batches are summed when a window closes.
+
+A record is late by itself, whenever it arrives: its instant is more than two hours before
+the delivery hour named in its file.  So a window is complete once all files have arrived
+whose hour is up to two hours after its end.
 """
 
 from __future__ import annotations
@@ -22,11 +19,10 @@ from tradewind.functions.duckdb_sql import LOG_RECORDS_CTE as _R
 from tradewind.functions.times import log_file_hour, utc_day, utc_instant
 from tradewind.operators.access_log import parse_records
 from tradewind.operators.merge import winners
-from tradewind.session import new_run_dir
-from tradewind.streaming.common import open_aggregation_state, run_available, table_stream
+from tradewind.session import new_run_dir, path_exists
+from tradewind.streaming.common import run_available, table_stream
 
 LATE_AFTER_SECONDS = 2 * 3600
-WATERMARK_DELAY = "3 hours"
 
 
 def _records_with_time(lines: DataFrame) -> DataFrame:
@@ -68,118 +64,97 @@ def streaming_top_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- windowed counts with a late cut-off ----------------------------------------------
 
-def run_late_side_output(lines: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Count dropped late records per log file and micro-batch."""
-    late = _records_with_time(lines).where(F.col("instant").isNotNull() & _is_late())
-
+def run_window_counts(lines: DataFrame, out_path: str, late_path: str, checkpoint: str, seconds: int) -> None:
+    """Write each micro-batch's partial counts by window and edge location, and its late records by file."""
     def put(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("log_file").agg(F.count(F.lit(1)).alias("late_records")).write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}"
-        )
-
-    run_available(late.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint))
-
-
-def _windowed(lines: DataFrame, seconds: int, aggs: list) -> DataFrame:
-    kept = _records_with_time(lines).where(F.col("instant").isNotNull() & ~_is_late())
-    return kept.withWatermark("instant", WATERMARK_DELAY).groupBy(
-        F.window("instant", f"{seconds} seconds").alias("window"), F.col("edge_location")
-    ).agg(*aggs)
-
-
-def run_minute_counts(lines: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Append each finished (edge location, minute) count once to a Parquet sink."""
-    counts = _windowed(lines, 60, [F.count(F.lit(1)).alias("requests")])
-    run_available(
-        counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-        .option("path", out_path)
-    )
-
-
-def minute_counts_result(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
-    """Finished windows from the sink plus the windows still open at the end of the input."""
-    done = spark.read.parquet(out_path).select(
-        "edge_location", F.col("window.start").alias("minute"), "requests"
-    )
-    still_open = open_aggregation_state(spark, checkpoint).select(
-        F.col("key.edge_location").alias("edge_location"), F.col("key.window.start").alias("minute"), "value.*"
-    ).toDF("edge_location", "minute", "requests")
-    return done.unionByName(still_open)
+        records = _records_with_time(batch).where(F.col("instant").isNotNull())
+        start = F.timestamp_seconds(F.floor(F.unix_seconds("instant") / seconds) * seconds)
+        both = records.groupBy(
+            _is_late().alias("late"), F.when(_is_late(), F.col("log_file")).alias("log_file"),
+            F.when(~_is_late(), F.col("edge_location")).alias("edge_location"), F.when(~_is_late(), start).alias("window_start"),
+        ).agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").startswith("5")).alias("errors")).persist()
+        kept, late = both.where(~F.col("late")), both.where("late")
+        kept.select("edge_location", "window_start", "requests", "errors").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        late.select("log_file", F.col("requests").alias("late_records")).write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
+        both.unpersist()
+
+    run_available(lines.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint))
+
+
+def closed_windows(spark: SparkSession, counts_path: str, seconds: int, delivered_after=None, delivered_until=None) -> DataFrame:
+    """Final counts of the windows that closed while deliveries went from one hour to another.
+
+    All files up to the hour ``delivered_until`` have arrived; without it the input has ended and
+    every window closes.  ``delivered_after`` is where the last call ended, so that successive
+    calls return each window once.
+    """
+    counts = spark.read.parquet(counts_path)
+    complete = F.timestamp_seconds(F.unix_seconds("window_start") + seconds + LATE_AFTER_SECONDS)
+    if delivered_until is not None:
+        counts = counts.where(complete <= F.lit(delivered_until))
+    if delivered_after is not None:
+        counts = counts.where(complete > F.lit(delivered_after))
+    return counts.groupBy("edge_location", "window_start").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
 
 
 def streaming_edge_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_edge_minute_counts")
-    run_minute_counts(table_stream(spark, tables_dir, "edge_log_lines"), f"{run}/counts", f"{run}/checkpoint")
-    run_late_side_output(table_stream(spark, tables_dir, "edge_log_lines"), f"{run}/late", f"{run}/late_checkpoint")
-    return minute_counts_result(spark, f"{run}/counts", f"{run}/checkpoint")
+    run_window_counts(table_stream(spark, tables_dir, "edge_log_lines"), f"{run}/counts", f"{run}/late", f"{run}/checkpoint", 60)
+    return closed_windows(spark, f"{run}/counts", 60).select("edge_location", F.col("window_start").alias("minute"), "requests")
 
 
 # --- server-error alerts --------------------------------------------------------------
 
-def _alerting(df: DataFrame, min_requests: int, min_share: float) -> DataFrame:
-    return df.where((F.col("requests") >= min_requests) & (F.col("errors") >= F.col("requests") * min_share))
-
-
-def run_status_alerts(lines: DataFrame, out_path: str, checkpoint: str, min_requests: int = 20,
-                      min_share: float = 0.05) -> None:
-    """Append one alert per closed five-minute window with too many 5xx responses."""
-    agg = _windowed(lines, 300, [
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("status").startswith("5"), 1)).alias("errors"),
-    ])
-    alerts = _alerting(agg, min_requests, min_share)
-    run_available(
-        alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-        .option("path", out_path)
-    )
-
-
-def status_alerts_result(spark: SparkSession, out_path: str, checkpoint: str, min_requests: int = 20,
-                         min_share: float = 0.05) -> DataFrame:
-    done = spark.read.parquet(out_path).select(
-        "edge_location", F.col("window.start").alias("window_start"), "requests", "errors"
-    )
-    # State values hold the aggregation buffers in aggregate order: requests, errors.
-    still_open = open_aggregation_state(spark, checkpoint).select(
-        F.col("key.edge_location").alias("edge_location"), F.col("key.window.start").alias("window_start"), "value.*"
-    ).toDF("edge_location", "window_start", "requests", "errors")
-    both = done.unionByName(_alerting(still_open, min_requests, min_share))
-    return both.withColumn("error_share", F.col("errors") / F.col("requests"))
+def status_alerts(windows: DataFrame, min_requests: int = 20, min_share: float = 0.05) -> DataFrame:
+    """One alert for each closed window with too many 5xx responses."""
+    found = windows.where((F.col("requests") >= min_requests) & (F.col("errors") >= F.col("requests") * min_share))
+    return found.withColumn("error_share", F.col("errors") / F.col("requests"))
 
 
 def streaming_status_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_status_alerts")
-    run_status_alerts(table_stream(spark, tables_dir, "edge_log_lines"), f"{run}/alerts", f"{run}/checkpoint")
-    return status_alerts_result(spark, f"{run}/alerts", f"{run}/checkpoint")
+    run_window_counts(table_stream(spark, tables_dir, "edge_log_lines"), f"{run}/counts", f"{run}/late", f"{run}/checkpoint", 300)
+    return status_alerts(closed_windows(spark, f"{run}/counts", 300))
 
 
 # --- exactly-once ingestion -------------------------------------------------------------
 
-def run_log_ingest(lines: DataFrame, out_path: str, checkpoint: str, redelivery_window: str = "24 hours") -> None:
+def run_log_ingest(lines: DataFrame, out_path: str, ledger_path: str, checkpoint: str) -> None:
     """Parse arriving lines into a day-partitioned Parquet record table, once per (file, line).
 
-    A re-delivered file repeats its (log_file, line_no) pairs; those are
-    dropped while the file's delivery hour is within ``redelivery_window``
-    of the newest delivery seen, which bounds the de-duplication state.
+    A ledger on shared storage lists the lines ingested so far by delivery hour.  A batch reads
+    only the hours of its own files, however long ago they were first delivered.
     """
-    recs = parse_records(lines, keep=("log_file", "line_no", "value")).withColumn("file_hour", log_file_hour("log_file"))
-    once = recs.withWatermark("file_hour", redelivery_window).dropDuplicatesWithinWatermark(["log_file", "line_no"])
-    day = utc_day(F.try_to_timestamp(F.concat(F.trim(F.col("date")), F.lit(" +00:00")), F.lit("yyyy-MM-dd xxx")))
-    table = once.select(
-        "log_file", "line_no", day.alias("day"), F.col("client_ip"), F.col("uri_stem"), F.col("status"), "value"
-    )
-    run_available(
-        table.writeStream.outputMode("append").format("parquet").partitionBy("day")
-        .option("checkpointLocation", checkpoint).option("path", out_path)
+    spark = lines.sparkSession
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        recs = parse_records(batch, keep=("log_file", "line_no", "value")).dropDuplicates(["log_file", "line_no"])
+        recs = recs.withColumn("hour", F.coalesce(F.date_format(log_file_hour("log_file"), "yyyyMMddHH"), F.lit("none")))
+        if path_exists(spark, ledger_path):
+            hours = [r.hour for r in recs.select("hour").distinct().collect()]
+            schema = "log_file string, line_no int, batch long, hour string"
+            known = spark.read.schema(schema).parquet(ledger_path).where((F.col("batch") < batch_id) & F.col("hour").isin(hours))
+            recs = recs.join(known.select("log_file", "line_no"), ["log_file", "line_no"], "left_anti")
+        day = utc_day(F.try_to_timestamp(F.concat(F.trim(F.col("date")), F.lit(" +00:00")), F.lit("yyyy-MM-dd xxx")))
+        table = recs.select("log_file", "line_no", day.alias("day"), "client_ip", "uri_stem", "status", "value", "hour").persist()
+        table.drop("hour").write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/batch={batch_id}")
+        table.select("log_file", "line_no", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{ledger_path}/batch={batch_id}")
+        table.unpersist()
+
+    run_available(lines.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint))
+
+
+def ingested_records(spark: SparkSession, out_path: str) -> DataFrame:
+    schema = "log_file string, line_no int, client_ip string, uri_stem string, status string, value string, batch long, day date"
+    return spark.read.schema(schema).parquet(out_path).select(
+        "log_file", "line_no", "day", "client_ip", "uri_stem", "status", "value"
     )
 
 
 def streaming_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "streaming_log_ingest")
-    run_log_ingest(table_stream(spark, tables_dir, "edge_log_lines"), f"{run}/records", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/records").select(
-        "log_file", "line_no", "day", "client_ip", "uri_stem", "status", "value"
-    )
+    run_log_ingest(table_stream(spark, tables_dir, "edge_log_lines"), f"{run}/records", f"{run}/ledger", f"{run}/checkpoint")
+    return ingested_records(spark, f"{run}/records")
 
 
 # --- final results restated in DuckDB SQL, as independent checks ---------------------------
