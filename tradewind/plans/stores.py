@@ -20,7 +20,7 @@ from tradewind.functions.duckdb_sql import stock_key as duckdb_stock_key
 from tradewind.functions.keys import date_text, stock_id
 from tradewind.functions.numbers import lenient_double
 from tradewind.operators.merge import replace_by_key, winners
-from tradewind.plans.stocks import strict_violations, typed_lenient
+from tradewind.plans.stocks import typed_lenient
 from tradewind.schemas import (
     ITEM_STOCK_ATTRIBUTES,
     QUOTE_COLUMNS,
