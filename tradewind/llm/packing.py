@@ -43,7 +43,7 @@ STRETCH = 1 << 21
 #: In a long stretch without a sentence's end, a cut is possible after every so many tokens.
 FORCED_EVERY = 64
 #: Texts encoded together, in bytes.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _PIECE = "length long, start long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 

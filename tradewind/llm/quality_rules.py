@@ -15,7 +15,7 @@ host, or equal rates everywhere, the prior is the corpus rate with the weight of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,21 +82,27 @@ def measure(texts: TextSlice) -> list[np.ndarray]:
     return [words.counts, _sums(in_word & ~_CONTINUES[data], texts.bounds), _sums(_IS_SYMBOL[data], texts.bounds), repeated_lines, repeated_words]
 
 
-def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slices = [measure(t) for t in text_slices(batch.column(batch.schema.get_field_index("text")))]
-        columns = [np.concatenate(c) for c in zip(*slices)] if slices else [[] for _ in MEASURES]
-        own = [i for i, name in enumerate(batch.schema.names) if name != "text"]
-        yield pa.RecordBatch.from_arrays([batch.column(i) for i in own] + [pa.array(c, pa.int64()) for c in columns],
-                                         names=[batch.schema.names[i] for i in own] + MEASURES)
+def _measuring(with_text: bool) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slices = [measure(t) for t in text_slices(batch.column(batch.schema.get_field_index("text")))]
+            columns = [np.concatenate(c) for c in zip(*slices)] if slices else [[] for _ in MEASURES]
+            own = [i for i, name in enumerate(batch.schema.names) if with_text or name != "text"]
+            yield pa.RecordBatch.from_arrays([batch.column(i) for i in own] + [pa.array(c, pa.int64()) for c in columns],
+                                             names=[batch.schema.names[i] for i in own] + MEASURES)
 
+    return run
 
-def document_measures(docs: DataFrame, carried: list[str], host_col: str = "source", text_col: str = "text",
+
+def document_measures(docs: DataFrame, carried: list[str], host_col: str = "source", text_col: str = "text", with_text: bool = False,
                       min_words: int = 20, repeat_percent: int = 30) -> DataFrame:
-    """The ``carried`` columns as a struct ``own``, ``host``, the measures and one boolean for each rule that the document fails."""
+    """The ``carried`` columns as a struct ``own``, ``host``, the measures and one boolean for each rule that the document fails.
+
+    ``with_text`` adds the column ``text``.
+    """
     rows = docs.select(F.struct(*carried).alias("own"), F.col(host_col).cast("string").alias("host"), F.col(text_col).alias("text"))
-    schema = f"own {rows.schema['own'].dataType.simpleString()}, host string, " + ", ".join(f"{m} long" for m in MEASURES)
-    return rows.mapInArrow(_measure_batches, schema).withColumns({
+    schema = f"own {rows.schema['own'].dataType.simpleString()}, host string, " + "text string, " * with_text + ", ".join(f"{m} long" for m in MEASURES)
+    return rows.mapInArrow(_measuring(with_text), schema).withColumns({
         "short": F.col("n_words") < min_words,
         "repetitive": 100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"),
     })
@@ -140,7 +146,9 @@ def passing(docs: DataFrame, host_col: str = "source", text_col: str = "text") -
     Documents are measured twice, first for their hosts, so that no text is shuffled.
     """
     hosts = host_verdicts(document_measures(docs, [host_col], host_col, text_col))
-    return _with_verdicts(document_measures(docs, docs.columns, host_col, text_col), hosts).where("kept").select("own.*")
+    others = [c for c in docs.columns if c != text_col]
+    rows = _with_verdicts(document_measures(docs, others, host_col, text_col, with_text=True), hosts)
+    return rows.where("kept").select(*[F.col("text").alias(c) if c == text_col else F.col(f"own.{c}") for c in docs.columns])
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

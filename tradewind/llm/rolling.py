@@ -11,7 +11,6 @@ A substring hash is ``sum(code[b_i] * B**i) * B**-start`` modulo 2**64, with a r
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """B**i and B**-i modulo 2**64 for i < size."""
     inverse = pow(_BASE, -1, 1 << 64)
@@ -39,8 +37,19 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+#: The powers worked out so far; kept by the worker process up to ``_KEPT`` of them.
+_known: list[tuple[np.ndarray, np.ndarray]] = [_powers(1)]
+_KEPT = 1 << 24
+
+
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(21, int(size).bit_length()))
+    """At least ``size`` powers of the base and of its inverse."""
+    if size <= len(_known[0][0]):
+        return _known[0]
+    found = _powers(-(-size // (1 << 19)) << 19)
+    if size <= _KEPT:
+        _known[0] = found
+    return found
 
 
 def mix(x: np.ndarray) -> np.ndarray:
