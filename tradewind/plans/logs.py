@@ -290,6 +290,17 @@ def edge_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edge_latency(_lines(spark, tables_dir))
 
 
+def broken_links(lines: DataFrame) -> DataFrame:
+    """How often, and by how many clients, links to missing URIs were followed, per referring page and URI."""
+    missing = _records(lines).where((F.col("status") == "404") & ~F.col("referer").isin("-", ""))
+    return missing.groupBy("referer", F.col("host_header").alias("host"), "uri_stem").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("client_ip").alias("clients"))
+
+
+def broken_links_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return broken_links(_lines(spark, tables_dir))
+
+
 # --- ingestion audit ----------------------------------------------------------------
 
 def audit_log_files(lines: DataFrame) -> DataFrame:

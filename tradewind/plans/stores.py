@@ -19,6 +19,7 @@ from tradewind.functions.duckdb_sql import number as duckdb_number
 from tradewind.functions.duckdb_sql import stock_key as duckdb_stock_key
 from tradewind.functions.keys import date_text, stock_id
 from tradewind.functions.numbers import lenient_double
+from tradewind.functions.times import utc_text
 from tradewind.operators.merge import replace_by_key, winners
 from tradewind.plans.stocks import typed_lenient
 from tradewind.schemas import (
@@ -32,7 +33,7 @@ from tradewind.session import new_run_dir, path_exists
 from tradewind.sources import index as ix
 from tradewind.sources import items as it
 from tradewind.sources import jdbc
-from tradewind.sources.files import spread_for_write
+from tradewind.sources.files import read_escaped_tsv, spread_for_write, write_tsv
 from tradewind.sources.tables import read_table
 
 # The csv search index: documents keyed by the stock id.
@@ -348,6 +349,19 @@ def backup_table(spark: SparkSession, url: str, table: str, out_path: str, user=
     return spark.read.parquet(out_path)
 
 
+def export_quotes(spark: SparkSession, url: str, table: str, out_path: str, user=None, password=None,
+                  read_tasks: int = 8, write_tasks: int | None = None) -> DataFrame:
+    """Export the quote table to gzip tab-separated files with a header; read the typed rows back.
+
+    ``read_tasks`` connections read the table and ``write_tasks`` tasks (by default as many) write it.
+    """
+    quotes = jdbc.read_table(spark, url, table, user, password, partition_column="quote_id", num_partitions=read_tasks)
+    text = [(utc_text(c) if c == "updated_at" else F.col(c).cast("string")).alias(c) for c in QUOTE_COLUMNS]
+    write_tsv(spread_for_write(quotes.select(*text), write_tasks), out_path)
+    return read_escaped_tsv(spark, out_path, QUOTE_COLUMNS).select(
+        *[F.col(f.name).cast(f.dataType) for f in QUOTE_SCHEMA.fields])
+
+
 def restore_table(spark: SparkSession, snapshot_path: str, url: str, table: str, user=None, password=None,
                   expected: T.StructType | None = None) -> DataFrame:
     """Replace a table with a Parquet snapshot; the snapshot is checked before anything is dropped."""
@@ -404,6 +418,24 @@ def incremental_backup(spark: SparkSession, url: str, table: str, backup_path: s
     return batch
 
 
+def return_history(quotes: DataFrame, days: int = 20) -> DataFrame:
+    """Daily return, moving average and volatility of each symbol's current prices.
+
+    A day whose current quote has no positive finite price is left out.
+    """
+    current = latest_quotes(quotes.where(F.col("stock_symbol").isNotNull() & F.col("date").isNotNull()), ["stock_symbol", "date"])
+    price = F.col("stock_price_adj_close")
+    priced = current.where((price > 0) & (price < float("inf"))).select("stock_symbol", "date", price.alias("adj_close"))
+    history = Window.partitionBy("stock_symbol").orderBy("date")
+    recent = history.rowsBetween(1 - days, 0)
+    returns = priced.withColumn("daily_return", F.col("adj_close") / F.lag("adj_close").over(history) - 1)
+    return returns.withColumns({f"avg_{days}": F.avg("adj_close").over(recent), f"volatility_{days}": F.stddev_samp("daily_return").over(recent)})
+
+
+def symbol_return_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return return_history(_table(spark, tables_dir, "quote_rows"))
+
+
 def items_reconcile(db_quotes: DataFrame, items: DataFrame) -> DataFrame:
     """Keys missing from, extra in, or different in the item store versus the quote table."""
     keyed = db_quotes.withColumn("id", stock_id("stock_symbol", date_text("date")))

@@ -14,6 +14,16 @@ LOG_FIELDS = [
     "response_result_type", "protocol_version",
 ]
 
+# All fields that access logs may hold, as their '#Fields:' lines name them.
+LOG_FIELD_NAMES = [
+    "date", "time", "x-edge-location", "sc-bytes", "c-ip", "cs-method", "cs(Host)", "cs-uri-stem",
+    "sc-status", "cs(Referer)", "cs(User-Agent)", "cs-uri-query", "cs(Cookie)", "x-edge-result-type",
+    "x-edge-request-id", "x-host-header", "cs-protocol", "cs-bytes", "time-taken", "x-forwarded-for",
+    "ssl-protocol", "ssl-cipher", "x-edge-response-result-type", "cs-protocol-version", "fle-status",
+    "fle-encrypted-fields", "c-port", "time-to-first-byte", "x-edge-detailed-result-type",
+    "sc-content-type", "sc-content-len", "sc-range-start", "sc-range-end",
+]
+
 # The 23 columns of a parsed access-log record (date and time joined into dateTime).
 ACCESS_LOG_COLUMNS = [
     "dateTime", "xEdgeLocation", "scBytes", "cIp", "csMethod", "csHost", "csUriStem",
