@@ -120,3 +120,14 @@ def test_burst_clients_against_brute_force(spark):
     ip, hour, requests, uris, agent = got[0]
     assert ip == "9.9.9.9" and requests == 231 and uris == 7 and agent == "bot/1"
     assert hour.hour == 9 and hour.minute == 0
+
+
+def test_sessions_go_on_past_midnight(spark):
+    # Made-up requests: one session spans midnight, the next begins after a silence of more than half an hour.
+    from tradewind.plans.logs import sessionize
+
+    times = [("2026-10-07", "23:10:00"), ("2026-10-07", "23:40:00"), ("2026-10-08", "00:05:00"), ("2026-10-08", "00:05:00"), ("2026-10-08", "00:35:01")]
+    lines = ["\t".join([day, time, "E", "7", "9.9.9.9", *["x"] * 19]) for day, time in times]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "log_file string, line_no int, value string")
+    found = sorted((str(r.session_start), str(r.session_end), r.requests, r.sc_bytes) for r in sessionize(df).collect())
+    assert found == [("2026-10-07 23:10:00", "2026-10-08 00:05:00", 4, 28), ("2026-10-08 00:35:01", "2026-10-08 00:35:01", 1, 7)]

@@ -103,3 +103,25 @@ def test_snapshot_refuses_existing_folder(spark, small, scratch):
     stores.backup_table(spark, url, "Q", f"{scratch}/snap")
     with pytest.raises(Exception):
         stores.backup_table(spark, url, "Q", f"{scratch}/snap")
+
+
+def test_damaged_snapshot_leaves_the_table(spark, scratch):
+    import glob
+
+    from tradewind.sources import jdbc
+    url = jdbc.derby_url(f"{scratch}/db")
+    rows = spark.range(2000).selectExpr("id", "sha2(string(id), 256) AS t")
+    jdbc.replace_table(rows.limit(5), url, "T")
+    rows.coalesce(1).write.parquet(f"{scratch}/snapshot")
+    restored = stores.restore_table(spark, f"{scratch}/snapshot", url, "T", partition_column="id", tasks=3)
+    assert restored.count() == 2000 and restored.rdd.getNumPartitions() == 3
+    rows.coalesce(1).write.parquet(f"{scratch}/damaged")
+    for path in glob.glob(f"{scratch}/damaged/*.parquet"):  # the footer stays readable, the pages do not
+        with open(path, "r+b") as f:
+            f.seek(4)
+            f.write(b"\xff" * 20000)
+    for path in glob.glob(f"{scratch}/damaged/.*.crc"):
+        open(path, "wb").close()
+    with pytest.raises(Exception):
+        stores.restore_table(spark, f"{scratch}/damaged", url, "T")
+    assert jdbc.read_table(spark, url, "T").count() == 2000

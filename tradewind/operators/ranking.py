@@ -22,6 +22,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import ensure_checkpoint_dir
+
 
 def ranking_areas(scored: DataFrame, score_col: str, label_col: str, ranges: int = 256) -> DataFrame:
     """One row: roc_auc, pr_auc, positives, negatives (areas null without both classes)."""
@@ -29,6 +31,8 @@ def ranking_areas(scored: DataFrame, score_col: str, label_col: str, ranges: int
         F.sum(F.when(F.col(label_col) == 1.0, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label_col) == 1.0, 0).otherwise(1)).cast("long").alias("neg"),
     )
+    ensure_checkpoint_dir(scored.sparkSession)
+    per_score = per_score.checkpoint()  # read several times below; the rows are scored once
     # A bounded list of cut points (at most ranges - 1 numbers) reaches the driver.
     cuts = per_score.approxQuantile("s", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None) or {0.0}) + [float("inf")]

@@ -25,7 +25,7 @@ from tradewind.functions.keys import hash_split_is_train
 from tradewind.functions.numbers import feature_double, lenient_double
 from tradewind.operators.ranking import ranking_areas
 from tradewind.schemas import CARD_FEATURES, CARD_KEY, CARD_LABEL
-from tradewind.session import new_run_dir
+from tradewind.session import ensure_checkpoint_dir, new_run_dir
 from tradewind.sources.tables import read_table
 
 SEED = 11
@@ -108,15 +108,11 @@ def fraud_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_accuracy(txns: DataFrame) -> DataFrame:
     data, model = train_model(txns)
-    test = score(model, data.where(F.col("split") == "test"))
-    counts = data.groupBy().agg(
-        F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("long").alias("train_rows"),
-        F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("long").alias("test_rows"),
-    )
-    acc = test.agg(F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy"))
-    return acc.select(
-        "accuracy", counts.select("train_rows").scalar().alias("train_rows"),
-        counts.select("test_rows").scalar().alias("test_rows"),
+    right = (F.col("pred") == F.col("label")).cast("double")
+    return score(model, data).agg(
+        F.avg(F.when(F.col("split") == "test", right)).alias("accuracy"),
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
     )
 
 
@@ -236,13 +232,13 @@ def fraud_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_summary(_txns(spark, tables_dir))
 
 
-def regularisation_search(txns: DataFrame, grid=(0.0, 1e-4, 1e-3, 1e-2, 1e-1), folds: int = 3) -> DataFrame:
+def regularisation_search(txns: DataFrame, grid=(0.0, 1e-4, 1e-3, 1e-2, 1e-1), folds: int = 3, parallelism: int = 4) -> DataFrame:
     """Cross-validate the regularisation strength on the training split; report the chosen model's holdout quality.
 
     Folds are a keyed hash of txn_id, so they are the same in every run and
     partitioning.  One row per candidate strength: mean cross-validated ROC
     area, whether it was chosen, and - for the chosen one - holdout ROC area
-    and accuracy.
+    and accuracy.  ``parallelism`` models are fitted at a time.
     """
     data = prepared(txns)
     fold = F.pmod(F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col("txn_id").cast("string"))), 1, 8), 16, 10)
@@ -254,7 +250,7 @@ def regularisation_search(txns: DataFrame, grid=(0.0, 1e-4, 1e-3, 1e-2, 1e-1), f
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                               metricName="areaUnderROC")
     cv = CrossValidator(estimator=lr, estimatorParamMaps=params, evaluator=evaluator, foldCol="fold",
-                        numFolds=folds, seed=SEED)
+                        numFolds=folds, seed=SEED, parallelism=parallelism)
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cv_model = cv.fit(cached)
@@ -262,7 +258,8 @@ def regularisation_search(txns: DataFrame, grid=(0.0, 1e-4, 1e-3, 1e-2, 1e-1), f
         cached.unpersist()
     metrics = list(cv_model.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: metrics[i])
-    test = score(cv_model.bestModel, data.where(F.col("split") == "test"))
+    ensure_checkpoint_dir(txns.sparkSession)
+    test = score(cv_model.bestModel, data.where(F.col("split") == "test")).select("p1", "pred", "label").checkpoint()
     roc = ranking_areas(test.select("p1", "label"), "p1", "label").first()["roc_auc"]
     acc = test.agg(F.avg((F.col("pred") == F.col("label")).cast("double")).alias("a")).first()["a"]
     spark = txns.sparkSession

@@ -252,28 +252,35 @@ def request_id_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_record_per_request_id(_lines(spark, tables_dir))
 
 
+def _joined_spans(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join the disjoint spans of each key that are no more than ``gap_seconds`` apart."""
+    w = Window.partitionBy(*keys).orderBy("session_start")
+    gap = F.unix_seconds("session_start") - F.unix_seconds(F.lag("session_end").over(w))
+    starts = spans.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("sc_bytes").alias("sc_bytes"),
+    ).drop("_session")
+
+
 def sessionize(lines: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame:
     """Per client IP, runs of requests with no silence longer than ``gap_seconds``.
 
-    Records are first collapsed to one row per (client IP, second) with
-    map-side combining, so a client's window holds at most one row per second
-    of the time span - a bound that does not grow with the request volume of
-    a hot client.
+    Records are first collapsed to one row per (client IP, second) with map-side combining.
+    Sessions are then built within each UTC day and joined across midnight, so a window holds
+    at most a day's seconds, or a client's daily sessions, however busy the client is.
     """
     per_second = _timed(lines).groupBy("client_ip", "instant").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("sc_bytes_n"), F.lit(0)).alias("b"),
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("sc_bytes_n"), F.lit(0)).alias("sc_bytes"),
     )
-    w = Window.partitionBy("client_ip").orderBy("instant")
-    gap = F.unix_seconds("instant") - F.unix_seconds(F.lag("instant").over(w))
-    starts = per_second.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("client_ip", "_session").agg(
-        F.min("instant").alias("session_start"),
-        F.max("instant").alias("session_end"),
-        F.sum("n").alias("requests"),
-        F.sum("b").alias("sc_bytes"),
-    ).drop("_session")
+    seconds = per_second.select("client_ip", utc_day("instant").alias("_day"), F.col("instant").alias("session_start"),
+                                F.col("instant").alias("session_end"), "requests", "sc_bytes")
+    within_days = _joined_spans(seconds, ["client_ip", "_day"], gap_seconds).drop("_day")
+    return _joined_spans(within_days, ["client_ip"], gap_seconds)
 
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

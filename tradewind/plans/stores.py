@@ -330,15 +330,14 @@ def stock_bulk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- relational jobs --------------------------------------------------------------
 
-def load_text_rows(rows: DataFrame, url: str, table: str, user=None, password=None, write_tasks=None) -> DataFrame:
-    """Replace a database table with text rows (all columns text); return the table read back."""
-    jdbc.replace_table(spread_for_write(rows.select(*STOCK_COLUMNS), write_tasks), url, table, user, password)
-    return jdbc.read_table(rows.sparkSession, url, table, user, password)
-
+def load_text_rows(rows: DataFrame, url: str, table: str, user=None, password=None, write_tasks=None,
+                   read_predicates: list[str] | None = None) -> DataFrame:
+    """Replace a database table with text rows (all columns text); return the table read back.
 
-def stock_tsv_to_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    url = jdbc.derby_url(new_run_dir(spark, "stock_tsv_to_jdbc"))
-    return load_text_rows(_table(spark, tables_dir, "stock_days"), url, "STOCK_DAYS")
+    ``read_predicates`` are conditions that split the table; each is read by a task of its own.
+    """
+    jdbc.replace_table(spread_for_write(rows.select(*STOCK_COLUMNS), write_tasks), url, table, user, password)
+    return jdbc.read_table(rows.sparkSession, url, table, user, password, predicates=read_predicates)
 
 
 def backup_table(spark: SparkSession, url: str, table: str, out_path: str, user=None, password=None,
@@ -363,24 +362,20 @@ def export_quotes(spark: SparkSession, url: str, table: str, out_path: str, user
 
 
 def restore_table(spark: SparkSession, snapshot_path: str, url: str, table: str, user=None, password=None,
-                  expected: T.StructType | None = None) -> DataFrame:
-    """Replace a table with a Parquet snapshot; the snapshot is checked before anything is dropped."""
+                  expected: T.StructType | None = None, partition_column: str | None = None, tasks: int = 8) -> DataFrame:
+    """Replace a table with a Parquet snapshot and read it back in ``tasks`` ranges of ``partition_column``.
+
+    The snapshot is read in full before anything is dropped, so a damaged file leaves the old table.
+    """
     snapshot = spark.read.parquet(snapshot_path)
     if expected is not None:
         have = {f.name: f.dataType for f in snapshot.schema.fields}
         for f in expected.fields:
             if f.name not in have:
                 raise ValueError(f"snapshot lacks column {f.name}")
+    snapshot.write.format("noop").mode("overwrite").save()
     jdbc.replace_table(snapshot, url, table, user, password)
-    return jdbc.read_table(spark, url, table, user, password)
-
-
-def parquet_restore_to_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    url = jdbc.derby_url(new_run_dir(spark, "parquet_restore"))
-    restored = restore_table(spark, f"{tables_dir.rstrip('/')}/quote_rows.parquet", url, "QUOTE_ROWS",
-                             expected=QUOTE_SCHEMA)
-    return restored.select(*[F.col(c.upper()).alias(c) if c.upper() in restored.columns else F.col(c)
-                             for c in QUOTE_COLUMNS])
+    return jdbc.read_table(spark, url, table, user, password, partition_column=partition_column, num_partitions=tasks)
 
 
 def incremental_backup(spark: SparkSession, url: str, table: str, backup_path: str, user=None, password=None,
