@@ -8,8 +8,12 @@ reach ``LEAST_SCORE`` with such a word.
 
 The patterns are written so that a long run of letters or digits is read once.
 
+A bank account has as many characters as its country's accounts have, so what follows it is
+never taken for a part of it.  Each start is tried, also within a span that fails its checksum.
+
 Defined cases: a null text counts as empty and has no spans.  Spans of one kind never
-overlap; spans of different kinds may, and masking covers them together.
+overlap, except for bank accounts that both pass their checksum; spans of different kinds
+may, and masking covers them together.  Country codes without a known length start no account.
 """
 
 from __future__ import annotations
@@ -20,13 +24,21 @@ from pyspark.sql import functions as F
 from tradewind.llm.spans import count_kind, joined, matches
 from tradewind.sources.tables import read_table
 
+#: Characters of a bank account number, and the countries whose numbers have so many.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNT_LENGTHS.items())
 #: kind: pattern, simpler pattern that it needs, score, words before it that raise the score.
 PATTERNS = {
     "email": (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", r"@[A-Za-z0-9-]", 0.9, "mail|contact|write"),
     "ip": (r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, "ip|host|server|address"),
     "card": (r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){12}", 0.8, "card|visa|credit|pay"),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, "phone|tel|call|mobile|fax"),
-    "iban": (r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Z0-9])", r"[A-Z]{2}[0-9]{2}[ A-Z0-9]{11}", 0.9, "iban|account|bank"),
+    "iban": (rf"(?<![A-Z0-9])(?=({_ACCOUNT})(?![A-Z0-9]))[A-Z]{{2}}[0-9]{{2}}", r"[A-Z]{2}[0-9]{2}[ A-Z0-9]{11}", 0.9, "iban|account|bank"),
     "local_phone": (r"(?<![0-9+()-])(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}[ -][0-9]{4}(?![0-9-])", r"[0-9]{3}[ -][0-9]{4}", 0.3, "phone|tel|call|mobile|fax"),
 }
 BASE = ("email", "ip", "card", "phone")
@@ -64,13 +76,13 @@ def _valid(kind: str, found: Column) -> Column:
     if kind == "phone":
         return F.length(_digits(found)).between(9, 15)
     if kind == "iban":
-        return F.length(F.regexp_replace(found, " ", "")).between(15, 34) & _mod_97(found)
+        return _mod_97(found)
     return F.lit(True)
 
 
 def _scored(text: Column, kind: str) -> Column:
     pattern, needs, score, words = PATTERNS[kind]
-    valid = F.filter(matches(text, pattern, needs), lambda s: _valid(kind, s["found"]))
+    valid = F.filter(matches(text, pattern, needs, 4 if kind == "iban" else None), lambda s: _valid(kind, s["found"]))
 
     def span(s: Column) -> Column:
         before = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))

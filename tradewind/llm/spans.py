@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 _FOUND = "array<struct<start:bigint,end:bigint,found:string>>"
 
 
-def matches(text: Column, pattern: str, needs: str) -> Column:
+def matches(text: Column, pattern: str, needs: str, taken: int | None = None) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as an array of (start, end, found).
 
     Positions count code points; ``end`` is exclusive.  ``needs`` is a simpler pattern without
     which ``pattern`` can't match; texts without it are not searched further.  The gaps between
     the matches and the matches themselves add up to the places.
+
+    With ``taken``, the pattern takes only so many characters and what is found is its first
+    group, in a look-ahead from the same start; such spans may overlap.
     """
     none = F.array().cast(_FOUND)
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0 if taken is None else 1)).alias("found"))
 
     def place(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["found"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(part["found"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
+        at = end if taken is None else start + taken
+        return F.struct(at.alias("at"), F.when(part["found"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
     zero = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
     return F.when(text.rlike(needs), F.aggregate(parts, zero, place, lambda state: state["spans"])).otherwise(none)
