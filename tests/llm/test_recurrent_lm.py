@@ -32,6 +32,12 @@ def test_gradient_matches_differences():
         assert (loss(moved[0]) - loss(moved[1])) / 2e-2 == pytest.approx(slope[place], rel=0.05, abs=1e-3)
 
 
+def test_size_of_model_and_updates():
+    sizes = np.full(2000, 40)
+    assert (lm.HIDDEN, lm.ROUNDS) == (24, 3)
+    assert max(real.sum() for _, _, _, real, _ in lm.windows(np.zeros(sizes.sum(), np.int64), sizes)) == 2048
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(lm, "HEAD", 300)
     rng = random.Random(8)
