@@ -110,7 +110,8 @@ def manifest(rows: DataFrame, digest: Column, id_col: str, tree_col: str, carrie
     ``digest`` is the row's own digest, as ``leaf_digest`` gives it.
     """
     kept = F.struct(F.col(id_col), *carried).alias("row")
-    leaves = _ranked(rows.select(F.col(tree_col).alias("name"), F.col(id_col).alias("id"), digest.alias("digest"), kept), ["name", "id", "digest"], "leaves")
+    digests = stage(rows.select(F.col(tree_col).alias("name"), F.col(id_col).alias("id"), digest.alias("digest"), kept), "digests")
+    leaves = _ranked(digests, ["name", "id", "digest"], "leaves")  # samples its input first, so texts are read before
     sizes = stage(leaves.groupBy("name").agg(F.min("rank").alias("first"), F.count("*").alias("leaves")), "trees")
     trees = stage(_ranked(sizes, ["name"], "tree_order").withColumnRenamed("rank", "tree"), "ranked_trees")
     largest, count = trees.agg(F.coalesce(F.max("leaves"), F.lit(0)), F.count("*")).first()
