@@ -32,8 +32,13 @@ def log_file_hour(log_file) -> Column:
 
 
 def utc_text(ts) -> Column:
-    """An instant as ISO-8601 text in UTC with microseconds, e.g. 2019-01-01T22:31:17.788086Z."""
-    return F.concat(
-        F.date_format(F.to_utc_timestamp(as_col(ts), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-        F.lit("Z"),
-    )
+    """An instant as ISO-8601 text in UTC with microseconds, e.g. 2019-01-01T22:31:17.788086Z.
+
+    Worked out from the microseconds since 1970, because a UTC clock time need not exist in the session's zone.
+    """
+    micros = F.unix_micros(as_col(ts).cast("timestamp"))
+    of_day = F.pmod(micros, F.lit(86_400_000_000))
+    day = F.date_from_unix_date(((micros - of_day) / 86_400_000_000).cast("int"))
+    seconds = F.floor(of_day / 1_000_000)
+    clock = F.format_string("%02d:%02d:%02d.%06d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, of_day % 1_000_000)
+    return F.when(micros.isNotNull(), F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), clock, F.lit("Z")))

@@ -20,7 +20,7 @@ from tradewind.functions.duckdb_sql import stock_key as duckdb_stock_key
 from tradewind.functions.keys import date_text, stock_id
 from tradewind.functions.numbers import lenient_double
 from tradewind.functions.times import utc_text
-from tradewind.operators.merge import replace_by_key, winners
+from tradewind.operators.merge import winners
 from tradewind.plans.stocks import typed_lenient
 from tradewind.schemas import (
     ITEM_STOCK_ATTRIBUTES,
@@ -29,7 +29,7 @@ from tradewind.schemas import (
     STOCK_COLUMNS,
     STOCK_NUMERIC,
 )
-from tradewind.session import new_run_dir, path_exists
+from tradewind.session import new_run_dir, path_exists, written
 from tradewind.sources import index as ix
 from tradewind.sources import items as it
 from tradewind.sources import jdbc
@@ -52,6 +52,7 @@ ROLLUP_DOC_SCHEMA = T.StructType([
     T.StructField("avg_stock_price_open", T.DoubleType()), T.StructField("total_stock_volume", T.DoubleType()),
 ])
 STORE_COLUMNS = ["id"] + STOCK_COLUMNS + ["process_time"]
+CORRECTED = ["stock_price_close", "stock_volume"]
 
 
 def _table(spark, tables_dir, name):
@@ -80,18 +81,51 @@ def latest_quotes(quotes: DataFrame, key: list[str]) -> DataFrame:
 
 # --- item store jobs -------------------------------------------------------------
 
-def put_stock_rows(batch: DataFrame, store: DataFrame, out_path: str, write_tasks: int | None = None) -> DataFrame:
-    """Put text stock rows into an item store keyed by the stock id; return the new store.
+def put_stock_rows(batch: DataFrame, store_path: str) -> DataFrame:
+    """Put text stock rows into an item store keyed by the stock id; return the store read back.
 
-    Every attribute is tagged S; a batch row replaces the stored item with
-    the same id whole.  ``store`` has columns (id, item).
+    Every attribute is tagged S; a batch row replaces the stored item with the same id whole.
     """
     keyed = batch.select(*STOCK_COLUMNS).withColumn("id", stock_id("stock_symbol", "date"))
     chosen = latest_by_text_row(keyed)
     new_items = chosen.select("id", it.encode_items(chosen, ["id"] + STOCK_COLUMNS, all_text=True).alias("item"))
-    merged = replace_by_key(store.select("id", "item"), new_items, ["id"])
-    it.write_item_store(spread_for_write(merged, write_tasks), out_path)
-    return it.read_item_store(batch.sparkSession, out_path)
+    it.put_items(new_items, store_path)
+    return it.read_item_store(batch.sparkSession, store_path)
+
+
+def last_corrections(feed: DataFrame) -> DataFrame:
+    """For each corrected row of a stock feed its last close and volume, null where the text is no number.
+
+    A row is corrected if its venue, symbol and date were received more than once.
+    """
+    key = ["exchange", "stock_symbol", "date"]
+    last = F.max(F.struct("received_at", "feed_row", *[F.when(lenient_double(c).isNotNull(), F.col(c)).alias(c) for c in CORRECTED]))
+    groups = feed.where(F.col("exchange").isNotNull()).groupBy(*key).agg(last.alias("last"), F.count("*").alias("n"))
+    return groups.where("n > 1").select(*key, *[F.col(f"last.{c}").alias(f"new_{c}") for c in CORRECTED])
+
+
+def correct_items(feed: DataFrame, store_path: str) -> DataFrame:
+    """Set close and volume of stored items to their last corrections; return the store and which items were corrected.
+
+    An item is found by the exact texts of its venue, symbol and date.  Its other attributes
+    and all parts of the store without a corrected item stay as they are.
+    """
+    spark, key = feed.sparkSession, ["exchange", "stock_symbol", "date"]
+    corrections = written(last_corrections(feed).where(F.coalesce(*[f"new_{c}" for c in CORRECTED]).isNotNull()), "corrections")
+
+    def with_corrections(how: str) -> DataFrame:
+        items = it.read_item_store(spark, store_path).select("item", it.attribute("id").alias("id"), *[it.attribute(c).alias(c) for c in key])
+        return items.join(corrections, key, how)
+
+    entries = [x for c in CORRECTED for x in (F.lit(c), F.when(F.col(f"new_{c}").isNotNull(), it.text_value(F.col(f"new_{c}"))))]
+    new = F.map_filter(F.create_map(*entries), lambda name, value: value.isNotNull())
+    kept = F.transform_values("item", lambda name, value: F.coalesce(F.element_at("new", name), value))
+    added = F.map_filter("new", lambda name, value: ~F.map_contains_key("item", name))
+    corrected = with_corrections("inner").withColumn("new", new)
+    it.put_items(corrected.select("id", F.map_concat(kept, added).alias("item")), store_path)
+    columns = [it.attribute(c).alias(c) for c in STORE_COLUMNS]
+    found = F.coalesce(*[f"new_{c}" for c in CORRECTED]).isNotNull()
+    return with_corrections("left").select(*columns, it.tagged_count().alias("n_tagged"), found.alias("corrected"))
 
 
 def store_view(items: DataFrame) -> DataFrame:
@@ -99,12 +133,6 @@ def store_view(items: DataFrame) -> DataFrame:
     return it.item_attribute_texts(items, STORE_COLUMNS)
 
 
-def stock_tsv_to_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stock_tsv_to_items")
-    out = put_stock_rows(_table(spark, tables_dir, "stock_days"), store_items(spark, tables_dir), f"{run}/store")
-    return store_view(out)
-
-
 def rollup_typed(rows: DataFrame) -> DataFrame:
     """The stock rollup over rows whose open and volume are already doubles."""
     return rows.groupBy("stock_symbol", "date").agg(
@@ -331,13 +359,13 @@ def stock_bulk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- relational jobs --------------------------------------------------------------
 
 def load_text_rows(rows: DataFrame, url: str, table: str, user=None, password=None, write_tasks=None,
-                   read_predicates: list[str] | None = None) -> DataFrame:
+                   read_key: str | None = None, read_tasks: int = 8) -> DataFrame:
     """Replace a database table with text rows (all columns text); return the table read back.
 
-    ``read_predicates`` are conditions that split the table; each is read by a task of its own.
+    ``read_tasks`` queries read it at once, split by ``read_key`` (see ``sources.jdbc``).
     """
     jdbc.replace_table(spread_for_write(rows.select(*STOCK_COLUMNS), write_tasks), url, table, user, password)
-    return jdbc.read_table(rows.sparkSession, url, table, user, password, predicates=read_predicates)
+    return jdbc.read_table(rows.sparkSession, url, table, user, password, partition_key=read_key, num_partitions=read_tasks)
 
 
 def backup_table(spark: SparkSession, url: str, table: str, out_path: str, user=None, password=None,
@@ -365,7 +393,7 @@ def restore_table(spark: SparkSession, snapshot_path: str, url: str, table: str,
                   expected: T.StructType | None = None, partition_column: str | None = None, tasks: int = 8) -> DataFrame:
     """Replace a table with a Parquet snapshot and read it back in ``tasks`` ranges of ``partition_column``.
 
-    The snapshot is read in full before anything is dropped, so a damaged file leaves the old table.
+    A damaged file or a failing database leaves the old table.
     """
     snapshot = spark.read.parquet(snapshot_path)
     if expected is not None:
@@ -373,7 +401,6 @@ def restore_table(spark: SparkSession, snapshot_path: str, url: str, table: str,
         for f in expected.fields:
             if f.name not in have:
                 raise ValueError(f"snapshot lacks column {f.name}")
-    snapshot.write.format("noop").mode("overwrite").save()
     jdbc.replace_table(snapshot, url, table, user, password)
     return jdbc.read_table(spark, url, table, user, password, partition_column=partition_column, num_partitions=tasks)
 
