@@ -3,6 +3,7 @@
 import gzip
 import os
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -62,12 +63,23 @@ def test_all_layouts_of_the_table(spark, small):
     assert sorted(found, key=str) == sorted(want, key=str) and want
 
 
+def files(folder):
+    return {f: f.stat().st_mtime_ns for f in Path(folder).glob("index/*/*.parquet")}
+
+
 def test_requests_indexed_twice_stay_once(spark, small, scratch):
     lines = spark.read.parquet(f"{small}/edge_log_lines.parquet")
-    first = log_stores.index_requests(lines, None, f"{scratch}/v1")
-    again = log_stores.index_requests(lines.union(lines), first, f"{scratch}/v2")
-    documents = sorted(map(tuple, first.collect()))
-    assert documents == sorted(map(tuple, again.collect()))
+    documents = sorted(map(tuple, log_stores.index_requests(lines, f"{scratch}/index").collect()))
+    before = files(scratch)
+    assert documents == sorted(map(tuple, log_stores.index_requests(lines.union(lines), f"{scratch}/index").collect()))
+    assert files(scratch) == before and len({f.parent for f in before}) > 5
+    # A made-up request of one day.
+    one = next(r for r in lines.collect() if r.value.startswith("2026-10-05") and len(r.value.rstrip("\t").split("\t")) == 24)
+    fields = one.value.split("\t")
+    fields[14] = "made-up-request"
+    new = spark.createDataFrame([("x", 1, "\t".join(fields))], LINES)
+    assert log_stores.index_requests(new, f"{scratch}/index").count() == len(documents) + 1
+    assert {f.parent.name for f, _ in before.items() ^ files(scratch).items()} == {"index_name=access-2026-10-05"}
     want = {}
     for r in sorted(lines.collect(), key=lambda r: (r.log_file, r.line_no, r.value)):
         fields = r.value.rstrip("\t").split("\t")

@@ -22,10 +22,11 @@ from pyspark.storagelevel import StorageLevel
 
 from tradewind.functions.duckdb_sql import number as duckdb_number
 from tradewind.functions.keys import hash_split_is_train
-from tradewind.functions.numbers import feature_double, lenient_double
+from tradewind.functions.numbers import feature_double, is_whole, lenient_double
 from tradewind.operators.ranking import ranking_areas
 from tradewind.schemas import CARD_FEATURES, CARD_KEY, CARD_LABEL
 from tradewind.session import ensure_checkpoint_dir, new_run_dir
+from tradewind.sources.files import BROKEN, csv_text, read_csv
 from tradewind.sources.tables import read_table
 
 SEED = 11
@@ -96,6 +97,26 @@ def train_model(txns: DataFrame) -> tuple[DataFrame, LogisticRegressionModel]:
     return data, model
 
 
+def load_card_files(spark: SparkSession, path: str, out_path: str, quarantine_path: str) -> DataFrame:
+    """Load comma-separated transactions into a new typed table and set broken records aside with their text.
+
+    A record is broken if it has too few or too many fields, if its id is no whole number, if
+    another field is neither empty nor a number, or if the label is not 0 or 1.
+    """
+    names = [CARD_KEY, *CARD_FEATURES, CARD_LABEL]
+    records = read_csv(spark, path, names)
+    number = lenient_double(CARD_KEY)
+    key = F.coalesce(F.col(CARD_KEY).try_cast("long"), F.when(is_whole(number), number.cast("long")))
+    right = F.col(BROKEN).isNull() & key.isNotNull() & F.coalesce(lenient_double(CARD_LABEL).isin(0.0, 1.0), F.lit(False))
+    for c in CARD_FEATURES:
+        right = right & (F.col(c).isNull() | (F.col(c) == "") | lenient_double(c).isNotNull())
+    broken = records.where(~right).select(F.coalesce(BROKEN, csv_text(names)).alias("record"))
+    broken.write.mode("errorifexists").parquet(quarantine_path)
+    typed = [key.alias(CARD_KEY), *[lenient_double(c).alias(c) for c in CARD_FEATURES], lenient_double(CARD_LABEL).cast("int").alias(CARD_LABEL)]
+    records.where(right).select(*typed).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # --- queries ------------------------------------------------------------------
 
 def fraud_labeled_features(spark: SparkSession, tables_dir: str) -> DataFrame:

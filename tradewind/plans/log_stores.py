@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from tradewind.functions.times import utc_day
 from tradewind.operators.access_log import parse_records, with_log_measures
-from tradewind.operators.merge import replace_by_key
 from tradewind.schemas import LOG_FIELD_NAMES
 from tradewind.session import new_run_dir
 from tradewind.sources import index as ix
@@ -82,15 +81,15 @@ def request_documents(lines: DataFrame) -> DataFrame:
     return rows.select("doc_id", "index_name", ix.document_body(rows, REQUEST_SCHEMA.names).alias("source_json"))
 
 
-def index_requests(lines: DataFrame, current: DataFrame | None, out_path: str) -> DataFrame:
-    """Put requests into daily indexes, replacing documents of the same day and id; read the new version back."""
-    docs = request_documents(lines)
-    if current is not None:
-        docs = replace_by_key(current.select(*ix.DOC_COLUMNS), docs, ["index_name", "doc_id"])
-    ix.write_index(docs, out_path)
-    return ix.read_index(lines.sparkSession, out_path)
+def index_requests(lines: DataFrame, path: str) -> DataFrame:
+    """Put requests into daily indexes, replacing documents of the same day and id; read all days back.
+
+    The files of days without a new or changed request stay as they are.
+    """
+    ix.put_documents(request_documents(lines), path)
+    return ix.read_index(lines.sparkSession, path)
 
 
 def access_logs_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = index_requests(read_table(spark, tables_dir, "edge_log_lines"), None, new_run_dir(spark, "access_logs_to_index"))
+    docs = index_requests(read_table(spark, tables_dir, "edge_log_lines"), new_run_dir(spark, "access_logs_to_index"))
     return ix.decode_documents(docs, REQUEST_SCHEMA, keep=["index_name", "doc_id"])

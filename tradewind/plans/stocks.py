@@ -18,24 +18,26 @@ from tradewind.functions.keys import stock_id
 from tradewind.functions.numbers import is_whole, lenient_double, strict_double
 from tradewind.schemas import STOCK_COLUMNS, STOCK_NUMERIC
 from tradewind.session import new_run_dir
+from tradewind.sources.files import read_in_order, write_in_order
 from tradewind.sources.tables import read_table
 
-# The stock rollup as SQL over a view of the text rows.  A number is text that
+# The stock rollup as SQL over text rows named NYSE; names ignore case.  A number is text that
 # casts to double and contains a digit (see functions.numbers).
 ROLLUP_SQL = """
+WITH NYSE AS (SELECT * FROM {rows})
 SELECT stock_symbol,
        date,
        avg(CASE WHEN stock_price_open RLIKE '[0-9]' THEN try_cast(stock_price_open AS DOUBLE) END)
          AS avg_stock_price_open,
        sum(CASE WHEN stock_volume RLIKE '[0-9]' THEN try_cast(stock_volume AS DOUBLE) END)
          AS total_stock_volume
-FROM {view}
+FROM nyse
 GROUP BY stock_symbol, date
 """
 
 TOP_VOLUME_SQL = ROLLUP_SQL + """
 ORDER BY total_stock_volume DESC NULLS LAST, stock_symbol ASC, date ASC
-LIMIT {k}
+LIMIT :k
 """
 
 
@@ -124,16 +126,33 @@ def stock_rollup_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup_to_parquet(_stock_days(spark, tables_dir), new_run_dir(spark, "stock_rollup"))
 
 
-def sql_top_volume(rows: DataFrame, view: str = "NYSE", k: int = 20) -> DataFrame:
-    """The rollup run as SQL over a temporary view (view names ignore case)."""
-    rows.createOrReplaceTempView(view)
-    return rows.sparkSession.sql(TOP_VOLUME_SQL.format(view=view.lower(), k=int(k)))
+def sql_top_volume(rows: DataFrame, k: int = 20) -> DataFrame:
+    """The rollup run as SQL.
+
+    The name of the rows holds within the statement only, so several threads may run it over different rows.
+    """
+    return rows.sparkSession.sql(TOP_VOLUME_SQL, args={"k": k}, rows=rows)
 
 
 def stock_sql_top_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql_top_volume(_stock_days(spark, tables_dir))
 
 
+def rollup_to_sorted_files(rows: DataFrame, path: str, files: int) -> DataFrame:
+    """Write the whole rollup to files by falling volume and return it with each group's position in them.
+
+    Nulls come last; ties are ordered by symbol, then date.
+    """
+    order = [F.col("total_stock_volume").desc_nulls_last(), F.col("stock_symbol").asc(), F.col("date").asc()]
+    write_in_order(rollup(rows), path, order, files)
+    return read_in_order(rows.sparkSession, path)
+
+
+def stock_rollup_sorted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rollup_to_sorted_files(_stock_days(spark, tables_dir), new_run_dir(spark, "sorted_rollup"), files)
+
+
 # --- typed load with quarantine ---------------------------------------------------
 
 def _valid_day(c) -> F.Column:
@@ -278,6 +297,9 @@ FROM stock_days GROUP BY 1, 2"""
 
 TOP_VOLUME_DUCKDB = ROLLUP_DUCKDB + "\nORDER BY total_stock_volume DESC NULLS LAST, stock_symbol, date LIMIT 20"
 
+SORTED_ROLLUP_DUCKDB = f"""
+SELECT row_number() OVER (ORDER BY total_stock_volume DESC NULLS LAST, stock_symbol, date) AS position, * FROM ({ROLLUP_DUCKDB})"""
+
 TYPED_LENIENT_DUCKDB = "SELECT " + ", ".join(
     f"{_num(c)} AS {c}" if c in STOCK_NUMERIC else c for c in STOCK_COLUMNS
 ) + " FROM stock_days"

@@ -356,6 +356,15 @@ def stock_bulk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bulk_documents(_table(spark, tables_dir, "stock_days"), new_run_dir(spark, "stock_bulk") + "/bulk")
 
 
+def restore_indexes(spark: SparkSession, bulk_path: str, index_path: str) -> DataFrame:
+    """Load bulk files into an index folder and return all its documents.
+
+    A second load replaces documents with an id and doubles those without.
+    """
+    ix.put_documents(ix.read_bulk_documents(spark, bulk_path), index_path)
+    return ix.read_index(spark, index_path).select("index_name", "doc_id", "source_json")
+
+
 # --- relational jobs --------------------------------------------------------------
 
 def load_text_rows(rows: DataFrame, url: str, table: str, user=None, password=None, write_tasks=None,

@@ -31,8 +31,14 @@ def changed_parts(current: DataFrame, new: DataFrame, part: str, key: list[str])
     None if every new row is there already.  Rows without a key are always added.
     """
     new = written(new, "put")
-    touched = [r[0] for r in new.select(part).distinct().collect()]
-    old = current.where(F.col(part).isin(touched)).select(*new.columns)
-    differing = new.join(old, new.columns, "left_anti").select(part).distinct().collect()
-    changes = F.col(part).isin([r[0] for r in differing])
+    old = current.where(F.col(part).isin(_parts(new, part))).select(*new.columns)
+    differing = _parts(new.join(old, new.columns, "left_anti"), part)
+    changes = F.col(part).isin(differing)
     return written(replace_by_key(old.where(changes), new.where(changes), [part, *key]), "parts") if differing else None
+
+
+def _parts(rows: DataFrame, part: str) -> list[str]:
+    found = [r[0] for r in rows.select(part).distinct().collect()]
+    if None in found:
+        raise ValueError(f"a row has no {part}")
+    return found
