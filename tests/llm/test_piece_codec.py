@@ -1,7 +1,9 @@
 """Encodings against trying every segmentation, and exact round trips, in chunks and whole."""
 
+import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -61,5 +63,15 @@ def test_chunks_give_the_same_score(spark, path, monkeypatch):
         assert total(pieces, text, list(row.ids)) == pytest.approx(best(pieces, text))
 
 
+def test_round_trips_of_short_and_long_texts(spark, path, monkeypatch):
+    monkeypatch.setattr(piece_codec, "CHUNK", 100)
+    texts = made_up_texts()
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_pieces string")
+    ids = {r.doc_id: list(r.ids) for r in piece_codec.encode(docs, path).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in piece_codec.round_trips(docs, path).collect()}
+    assert found == {i: (len(ids[i]), zlib.crc32(np.array(ids[i], "<u4").tobytes()), len(t or ""), hashlib.sha256((t or "").encode()).hexdigest())
+                     for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark, path):
     assert piece_codec.encode(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0

@@ -23,5 +23,22 @@ def test_each_stage_takes_effect(spark):
     assert {r.doc_id for r in pieces.collect()} == {1, 6, 7, 8}
 
 
+def test_any_columns_and_rows_pass(spark):
+    """Made-up columns named like the stages' own, repeated rows, missing ids and an empty table."""
+    text = " ".join(f"w{i}" for i in range(80))
+    names = ["n_words", "n_removed", "kept_text", "own", "host", "component", "doc", "tag", "spans"]
+    rows = [(i, t, "en", None, 1, *[f"{n}-{i}" for n in names]) for i, t in [(1, text), (1, text), (None, text.upper()), (None, text.replace("w", "v")), (5, text.replace("w", "u"))]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names))
+    for start in (docs, docs.limit(0)):
+        kept = start
+        for _, apply in corpus_pipeline.STAGES[:-1]:
+            kept = apply(spark, kept, "")
+            assert kept.columns == docs.columns
+        found = kept.collect()
+        assert all(tuple(r)[5:] == tuple(f"{n}-{r.doc_id}" for n in names) for r in found)
+        assert {r.doc_id for r in found} == ({1, None, 5} if start is docs else set())
+        assert corpus_pipeline.STAGES[-1][1](spark, kept, "").count() == len(found)
+
+
 def test_whole_run(spark, small):
     assert corpus_pipeline.run(spark, small).count() > 50

@@ -20,6 +20,7 @@ once if they are long.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import zlib
@@ -40,7 +41,7 @@ from tradewind.sources.tables import read_table
 CHUNK = 1 << 17
 PIECE_COST = 4.0
 #: Texts encoded together, in bytes.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _LOW = -1e18
 
 
@@ -277,12 +278,17 @@ def _encode_long(texts: DataFrame, path: str) -> DataFrame:
     return texts.select("doc", "tag").join(whole.select("doc", "tag", F.flatten("parts.ids").alias("ids")), ["doc", "tag"])
 
 
-def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and the array ``ids`` for every document.  ``vocabulary``: path of a piece model that all executors can read."""
+def _short_and_long(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
     long = F.coalesce(F.length("text"), F.lit(0)) > CHUNK
-    short = texts.where(~long).mapInArrow(_encode_texts(vocabulary), "doc long, tag int, ids array<int>")
-    return short.unionByName(_encode_long(texts.where(long), vocabulary)).select(original_id(docs, id_col), "ids")
+    return texts.where(~long), texts.where(long)
+
+
+def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and the array ``ids`` for every document.  ``vocabulary``: path of a piece model that all executors can read."""
+    short, long = _short_and_long(docs, id_col, text_col)
+    encoded = short.mapInArrow(_encode_texts(vocabulary), "doc long, tag int, ids array<int>")
+    return encoded.unionByName(_encode_long(long, vocabulary)).select(original_id(docs, id_col), "ids")
 
 
 def decode(encoded: DataFrame, vocabulary: str, into: str = "text") -> DataFrame:
@@ -295,14 +301,34 @@ def decode(encoded: DataFrame, vocabulary: str, into: str = "text") -> DataFrame
     return encoded.withColumn(into, text("ids"))
 
 
-def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's number of pieces, a checksum of their ids, and a digest of the text decoded from them."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode(read_table(spark, tables_dir, "documents"), path)
+def _digest(path: str) -> Callable:
+    """Checksums of ids and of the text decoded from them, for batches with columns doc, tag and ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(path)
+        for batch in batches:
+            rows = []
+            for own in batch.column(2):
+                ids = own.values.to_numpy()
+                text = pieces.decode(ids)
+                rows.append((len(ids), zlib.crc32(ids.astype("<u4").tobytes()), len(text.decode()), hashlib.sha256(text).hexdigest()))
+            columns = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc", "n_pieces", "ids_crc32", "decoded_chars", "decoded_sha256"])
+
+    return run
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda own: zlib.crc32(np.asarray(own, "<u4").tobytes()))
 
-    return decode(encoded, path).select("doc_id", F.size("ids").cast("long").alias("n_pieces"), checksum("ids").alias("ids_crc32"),
-                                        F.length("text").cast("long").alias("decoded_chars"), F.sha2("text", 256).alias("decoded_sha256"))
+def round_trips(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document's number of pieces, a checksum of their ids, and size and digest of the text decoded from them.
+
+    Short texts are encoded and decoded by one worker, slice by slice, so their ids go nowhere.
+    """
+    short, long = _short_and_long(docs, id_col, text_col)
+    encode_texts, digest = _encode_texts(vocabulary), _digest(vocabulary)
+    columns = "doc long, n_pieces long, ids_crc32 long, decoded_chars long, decoded_sha256 string"
+    found = short.mapInArrow(lambda batches: digest(encode_texts(batches)), columns).unionByName(_encode_long(long, vocabulary).mapInArrow(digest, columns))
+    return found.select(original_id(docs, id_col), *found.columns[1:])
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded and decoded."""
+    return round_trips(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

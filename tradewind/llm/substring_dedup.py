@@ -73,7 +73,7 @@ def covered_spans(texts: DataFrame, repeat: Repeat, name: str) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
                            carried: list[str] | None = None) -> DataFrame:
-    """``n_words``, ``n_removed`` and ``kept_text`` for every document, with its id or the ``carried`` columns."""
+    """``n_words``, ``n_removed`` and ``kept_text`` for every document, with its id or with the ``carried`` columns in a struct ``own``."""
     texts = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
     spans = covered_spans(texts, word_repeat(min_words), "passages")
     if carried is None:
@@ -83,7 +83,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"), F.struct(*carried).alias("own"))
     kept = rows.join(spans, ["doc", "tag"], "left").select("own", "text", "spans")
     own = rows.schema["own"].dataType.simpleString()
-    return kept.mapInArrow(_cut, f"own {own}, n_words long, n_removed long, kept_text string").select("own.*", "n_words", "n_removed", "kept_text")
+    return kept.mapInArrow(_cut, f"own {own}, n_words long, n_removed long, kept_text string")
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
