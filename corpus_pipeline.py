@@ -32,8 +32,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Cut passages of 50 words that an earlier document has; documents left without words go."""
     kept = substring_dedup.drop_repeated_passages(docs, carried=docs.columns)
     kept = kept.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return _with_text(kept.withColumn("text", text), docs.columns)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("own.text"))
+    return _with_text(kept.select(*[text.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in docs.columns]), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
