@@ -27,7 +27,7 @@ def test_any_columns_and_rows_pass(spark):
     """Made-up columns named like the stages' own, repeated rows, missing ids and an empty table."""
     text = " ".join(f"w{i}" for i in range(80))
     names = ["n_words", "n_removed", "kept_text", "own", "host", "component", "doc", "tag", "spans"]
-    rows = [(i, t, "en", None, 1, *[f"{n}-{i}" for n in names]) for i, t in [(1, text), (1, text), (None, text.upper()), (None, text.replace("w", "v")), (5, text.replace("w", "u"))]]
+    rows = [(i, t, "en", None, 1, *[f"{n}-{i}" for n in names]) for i, t in [(1, text), (1, text), (None, text.replace("w", "Y")), (None, text.replace("w", "v")), (5, text.replace("w", "u"))]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names))
     for start in (docs, docs.limit(0)):
         kept = start
