@@ -4,8 +4,8 @@ Each job takes its inputs as DataFrames (or a JDBC URL) and its targets as
 folder paths, writes through the store's interchange format and returns the
 target read back, so a caller sees exactly what a later reader would see.
 Keyed writes resolve repeated keys with an explicit order (``operators.merge``)
-so the result never depends on task timing, and always write a complete new
-version into a new folder rather than over the one being read.
+so the result never depends on task timing, and never write into a folder while
+it is being read.
 """
 
 from __future__ import annotations
