@@ -1,11 +1,15 @@
 """Fingerprints from the terms that characterise a text (I-Match).
 
 Very common terms say nothing about a text and very rare ones change with every typo, so
-only terms whose document frequency lies in a band count: the lexicon.  A text's
-fingerprint has ``SUBSETS`` parts.  Each part has a random lexicon subset of its own, halved
-again and again as long as the text still has a term in it; the sorted distinct terms that
-remain are hashed.  Texts that share most of their terms share most parts, so the share of
-equal parts measures likeness, which a single hash over all terms can't do.
+only terms whose document frequency lies in a band count: the lexicon.  A text's distinct
+lexicon terms are sorted and hashed, once for the whole lexicon and once for each of its
+fixed random subsets.  The subsets have ``HALVINGS`` sizes, a half of the lexicon, a quarter
+and so on, with ``PER_SIZE`` of each, so that long and short texts alike have some subsets
+in which they have just a few terms.
+
+Two texts agree in a subset if they have the same terms in it, at least one.  Of the subsets
+of one size, summed over all sizes, they agree in about log2(1 / (1 - s)) if the share s of
+their terms is common to both; solved for s, this gives their likeness.
 
 The band is relative to the number of documents.  No more terms than the mean number of
 distinct terms in a document divided by ``LEAST_SHARE`` can be that frequent, however large
@@ -30,11 +34,13 @@ from tradewind.llm.rolling import TextSlice, mix, text_slices
 from tradewind.llm.staging import original_id, row_key
 from tradewind.sources.tables import read_table
 
-SUBSETS = 32
+HALVINGS, PER_SIZE = 16, 8
+#: How often the lexicon is halved for each part of a fingerprint; the first part has all of it.
+PARTS = (0, *(size for size in range(1, HALVINGS + 1) for _ in range(PER_SIZE)))
 LEAST_SHARE, MOST_SHARE = 0.001, 0.05
 #: Distinct terms that a task counts before it hands its counts on.
 COUNTED = 1 << 20
-_SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, SUBSETS, dtype=np.uint64)
+_SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, len(PARTS), dtype=np.uint64)
 
 
 def _distinct_terms(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -80,44 +86,62 @@ def lexicon(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.sort(band.select("term").toArrow().column("term").to_numpy().view(np.uint64))
 
 
-def fingerprints(column: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """``SUBSETS`` 32-bit parts for each text."""
-    out = np.zeros((len(column), SUBSETS), np.uint32)
+class Subsets:
+    """For each of some terms, the parts of a fingerprint whose lexicon subset has it."""
+
+    def __init__(self, terms: np.ndarray):
+        chosen = [np.flatnonzero(mix(terms ^ seed) <= np.uint64((1 << 64 - halvings) - 1)) for seed, halvings in zip(_SEEDS, PARTS)]
+        term = np.concatenate(chosen)
+        by_term = np.argsort(term, kind="stable")
+        self.part = np.repeat(np.arange(len(PARTS)), [len(c) for c in chosen])[by_term]
+        self.first = np.searchsorted(term[by_term], np.arange(len(terms) + 1))
+
+    def of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each part of each term in ``places``, with the index of the term in ``places``."""
+        size = self.first[places + 1] - self.first[places]
+        index = np.repeat(np.arange(len(places)), size)
+        within = np.arange(len(index)) - np.repeat(np.cumsum(size) - size, size)
+        return index, self.part[self.first[places][index] + within]
+
+
+def fingerprints(column: pa.Array, terms: np.ndarray, subsets: Subsets) -> np.ndarray:
+    """A row of 16-bit parts for each text; a part without terms is 0."""
+    out = np.zeros((len(column), len(PARTS)), np.uint16)
     for texts in text_slices(column):
         document, term = _distinct_terms(texts)
-        if not len(term):
-            continue
-        if len(terms):
-            known = terms[np.minimum(np.searchsorted(terms, term), len(terms) - 1)] == term
-            some = np.bincount(document, known, texts.size) > 0
-            chosen = known | ~some[document]
-            document, term = document[chosen], term[chosen]
-        first = np.flatnonzero(np.diff(document, prepend=-1))
-        size = np.diff(np.append(first, len(document)))
-        for i, seed in enumerate(_SEEDS):
-            own = mix(term ^ seed)
-            # The binary exponent tells how many halvings of the subset a term survives.
-            depth = np.frexp((own >> np.uint64(11)).astype(np.float64))[1]
-            last = np.repeat(np.minimum.reduceat(depth, first), size)
-            part = np.add.reduceat(np.where(depth == last, mix(own), np.uint64(0)), first)
-            out[texts.first + document[first], i] = mix(part) >> np.uint64(32)
+        place = np.searchsorted(terms, term)
+        known = np.append(terms, np.uint64(0))[place] == term
+        known &= place < len(terms)
+        other = np.bincount(document[known], minlength=texts.size)[document] == 0
+        total = np.zeros(texts.size * len(PARTS), np.uint64)
+        for chosen, index, part in ((known, *subsets.of(place[known])), (other, *Subsets(term[other]).of(np.arange(other.sum())))):
+            np.add.at(total, document[chosen][index] * len(PARTS) + part, mix(term[chosen])[index])
+        short = np.maximum(mix(total) >> np.uint64(48), np.uint64(1))
+        out[texts.rows()] = np.where(total > 0, short, 0).reshape(texts.size, len(PARTS))
     return out
 
 
+def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Estimated share of common terms for each pair of fingerprints."""
+    agree = ((one == other) & (one > 0)).sum(axis=1)
+    return np.where((one == other).all(axis=1), 1.0, 1 - 0.5 ** (agree / PER_SIZE))
+
+
 def _as_text(parts: np.ndarray) -> pa.Array:
-    raw = parts.astype(">u4").tobytes().hex()
-    width = SUBSETS * 8
+    raw = parts.astype(">u2").tobytes().hex()
+    width = len(PARTS) * 4
     return pa.array([raw[i : i + width] for i in range(0, len(raw), width)], pa.string())
 
 
 def _compare(terms: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subsets = Subsets(terms)
         for batch in batches:
             get = lambda name: batch.column(batch.schema.get_field_index(name))
-            own, edited, following = (fingerprints(get(n), terms) for n in ("text", "edited", "following"))
+            own, edited, following = (fingerprints(get(n), terms, subsets) for n in ("text", "edited", "following"))
             yield pa.RecordBatch.from_arrays(
                 [get("doc"), get("n_chars"), get("edited_sha256"), _as_text(own), _as_text(edited),
-                 pa.array((own == edited).mean(axis=1)), pa.array((own == following).mean(axis=1))],
+                 pa.array(likeness(own, edited)), pa.array(likeness(own, following))],
                 names=["doc", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     return run
