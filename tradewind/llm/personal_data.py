@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.spans import count_kind, joined, matches
+from tradewind.llm.spans import count_kind, in_blocks, joined, matches
 from tradewind.sources.tables import read_table
 
 #: Characters of a bank account number, and the countries whose numbers have so many.
@@ -82,12 +82,10 @@ def _valid(kind: str, found: Column) -> Column:
 
 def _scored(text: Column, kind: str) -> Column:
     pattern, needs, score, words = PATTERNS[kind]
-    valid = F.filter(matches(text, pattern, needs, 4 if kind == "iban" else None), lambda s: _valid(kind, s["found"]))
+    valid = F.filter(matches(text, pattern, needs, 4 if kind == "iban" else None, CONTEXT_CHARS), lambda s: _valid(kind, s["found"]))
 
     def span(s: Column) -> Column:
-        before = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        context = F.substr(text, (before + 1).cast("int"), (s["start"] - before).cast("int"))
-        near = F.when(context.rlike(rf"(?i)\b(?:{words})"), CONTEXT_BONUS).otherwise(0.0)
+        near = F.when(s["before"].rlike(rf"(?i)\b(?:{words})"), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], F.least(F.lit(1.0), F.lit(score) + near).alias("score"))
 
     return F.filter(F.transform(valid, span), lambda s: s["score"] >= LEAST_SCORE)
@@ -105,13 +103,22 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.col(text_col)
 
     def step(state: Column, s: Column) -> Column:
-        gap = F.substr(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
+        gap = F.substr(state["piece"], (state["at"] - state["first"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
         fresh = F.concat(state["out"], gap, F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
-
-    by_start = F.array_sort(F.transform("_personal", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    zero = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(by_start, zero, step, lambda s: F.concat(s["out"], F.substr(text, (s["at"] + 1).cast("int"))))
+        return F.struct(state["first"].alias("first"), state["piece"].alias("piece"), F.greatest(state["at"], s["end"]).alias("at"),
+                        F.when(s["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
+
+    def mask_block(state: Column, block: Column) -> Column:
+        """Only the piece of text that a block of spans lies in is searched for their places."""
+        size = F.greatest(F.array_max(block["end"]) - state["at"], F.lit(0))
+        piece = F.substr(text, (state["at"] + 1).cast("int"), size.cast("int"))
+        zero = F.struct(state["at"].alias("first"), piece.alias("piece"), state["at"].alias("at"), F.lit("").alias("out"))
+        return F.aggregate(block, zero, step, lambda end: F.struct(end["at"].alias("at"), F.concat(state["out"], F.array(end["out"])).alias("out")))
+
+    by_start = F.array_sort(F.transform("_personal", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    zero = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
+    masked = F.aggregate(in_blocks(by_start), zero, mask_block,
+                         lambda s: F.concat(F.array_join(s["out"], ""), F.substr(text, (s["at"] + 1).cast("int"))))
     return found.withColumn(text_col, F.when(F.size("_personal") > 0, masked).otherwise(text)).drop("_personal")
 
 
