@@ -2,9 +2,18 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tradewind.llm import repeats, substring_dedup, suffix_dedup
+from tradewind.llm import repeats, rolling, substring_dedup, suffix_dedup
+
+
+def test_long_texts_are_winnowed_in_ranges(monkeypatch):
+    grams = np.random.default_rng(1).integers(0, 40, 5000, dtype=np.uint64) << np.uint64(40)
+    whole = rolling.winnow(grams, 30)
+    assert all(whole[i] == i + np.argmin(grams[i : i + 30]) for i in range(len(whole)))
+    monkeypatch.setattr(rolling, "WINNOWED", 64)
+    assert (rolling.winnow(grams, 30) == whole).all()
 
 
 def made_up_texts(seed):

@@ -17,6 +17,8 @@ import pyarrow as pa
 
 #: Bytes of text hashed together; a longer single document is a slice of its own.
 SLICE_BYTES = 1 << 20
+#: Windows winnowed together; with their width, their places fit into 28 bits.
+WINNOWED = 1 << 24
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: The bytes that separate words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -157,6 +159,9 @@ def winnow(grams: np.ndarray, width: int) -> np.ndarray:
     n = len(grams)
     if n < width:
         return np.zeros(0, np.int64)
+    if n > WINNOWED + width:
+        starts = range(0, n - width + 1, WINNOWED)
+        return np.concatenate([at + winnow(grams[at : at + WINNOWED + width - 1], width) for at in starts])
     low = (np.uint64(1) << bits) - np.uint64(1)
     blocks = -(-n // width)
     key = np.full(blocks * width, np.uint64(0xFFFFFFFFFFFFFFFF))
