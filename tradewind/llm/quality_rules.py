@@ -32,6 +32,8 @@ RULES = ("short", "repetitive")
 #: Up to so many hosts are sent to every task; more are joined by a shuffle.
 SENT_HOSTS = 100_000
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Bytes of text measured together.
+BLOCK_BYTES = 1 << 18
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80  # UTF-8 continuation bytes start no code point
 
@@ -85,7 +87,7 @@ def measure(texts: TextSlice) -> list[np.ndarray]:
 def _measuring(with_text: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slices = [measure(t) for t in text_slices(batch.column(batch.schema.get_field_index("text")))]
+            slices = [measure(t) for t in text_slices(batch.column(batch.schema.get_field_index("text")), BLOCK_BYTES)]
             columns = [np.concatenate(c) for c in zip(*slices)] if slices else [[] for _ in MEASURES]
             own = [i for i, name in enumerate(batch.schema.names) if with_text or name != "text"]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in own] + [pa.array(c, pa.int64()) for c in columns],

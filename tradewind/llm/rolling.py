@@ -41,7 +41,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 #: The powers worked out so far; kept by the worker process up to ``_KEPT`` of them.
 _known: list[tuple[np.ndarray, np.ndarray]] = [_powers(1)]
-_KEPT = 1 << 24
+_KEPT = 1 << 21
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
