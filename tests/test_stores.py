@@ -107,3 +107,30 @@ def test_damaged_snapshot_leaves_the_table(spark, scratch):
     with pytest.raises(Exception):
         stores.restore_table(spark, f"{scratch}/damaged", url, "T")
     assert jdbc.read_table(spark, url, "T").count() == 2000
+
+
+def test_mirrored_index_needs_no_further_changes(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    items, docs = stores.store_items(spark, tables), stores.csv_documents(spark, tables)
+    first = {r.action: r["count"] for r in stores.mirror_items(items, docs, f"{scratch}/first").groupBy("action").count().collect()}
+    changes = spark.read.parquet(f"{scratch}/first")
+    assert {"add", "delete"} <= set(first)
+    assert changes.count() == sum(n for action, n in first.items() if action != "keep")
+    again = stores.mirror_items(items, stores.with_changes(docs, changes), f"{scratch}/again")
+    assert [r.action for r in again.select("action").distinct().collect()] == ["keep"]
+    assert spark.read.parquet(f"{scratch}/again").count() == 0
+    emptied = stores.mirror_items(items.limit(0), docs, f"{scratch}/emptied")
+    assert emptied.where("action = 'delete' AND stock_symbol IS NULL").count() == docs.count()
+
+
+def test_indexed_stock_rows_take_one_load_time_and_set_bad_rows_aside(spark, scratch):
+    row = ["NYSE", "ABC", "2020-01-02", "1.5", "2", "1", "1.75", "100", "1.75"]
+    bad = ["NYSE", "XYZ", "2020-01-02", "N/A", "2", "1", "1.75", "100", "1.75"]
+    rows = spark.createDataFrame([row, row, bad], ", ".join(f"{c} string" for c in stores.STOCK_COLUMNS))
+    once = stores.index_stock_rows(rows, None, f"{scratch}/once", f"{scratch}/bad")
+    twice = stores.index_stock_rows(rows, once, f"{scratch}/twice", f"{scratch}/bad_again")
+    view = stores.csv_index_view(twice).collect()
+    assert [(r.stock_symbol, r.bad_columns) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("XYZ", ["stock_price_open"])]
+    assert twice.count() == once.count() == 1
+    assert len({r.process_time for r in view}) == 1 and view[0].process_time
+    assert any(r.stock_symbol == "ABC" and r.stock_price_open == 1.5 for r in view)

@@ -272,6 +272,42 @@ def index_docs_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.decode_documents(csv_documents(spark, tables_dir), CSV_DOC_SCHEMA)
 
 
+def mirror_items(items: DataFrame, docs: DataFrame, changes_path: str) -> DataFrame:
+    """Bring the csv documents in line with the item store; one row per id on either side says what happens to it.
+
+    Only what the index has to change is written, as (id, action, source_json): documents to add
+    or replace, and ids to delete, which have no body.  Numbers are compared as numbers, texts
+    exactly, and other fields of a document, such as its load time, not at all.  Of several items
+    with one id the greatest counts; an item without an id has no document.
+    """
+    wanted = it.decode_stock_items(items).where(F.col("id").isNotNull())
+    names = [c for c in wanted.columns if c != "id"]
+    wanted = winners(wanted, ["id"], names).withColumn("in_store", F.lit(True))
+    present = csv_index_view(docs).select("id", F.struct(*names).alias("doc"))
+    differs = F.lit(False)
+    for name in names:
+        differs = differs | ~F.col(name).eqNullSafe(F.col(f"doc.{name}"))
+    action = (F.when(F.col("doc").isNull(), "add").when(F.col("in_store").isNull(), "delete")
+              .when(differs, "replace").otherwise("keep"))
+    report = written(wanted.join(present, "id", "full").select("id", action.alias("action"), *names), "mirror")
+    body = F.when(F.col("action") != "delete", ix.document_body(report, ["id", *names]))
+    changes = report.where(F.col("action") != "keep").select("id", "action", body.alias("source_json"))
+    changes.write.mode("errorifexists").parquet(changes_path)
+    return report
+
+
+def with_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The csv documents after the changes that ``mirror_items`` wrote."""
+    kept = docs.select(*ix.DOC_COLUMNS).join(changes.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    return kept.unionByName(changes.where(F.col("source_json").isNotNull()).select(
+        F.col("id").alias("doc_id"), F.lit("csv").alias("index_name"), "source_json"))
+
+
+def items_to_index_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "items_to_index_mirror")
+    return mirror_items(store_items(spark, tables_dir), csv_documents(spark, tables_dir), f"{run}/changes")
+
+
 def rollup_per_symbol(docs: DataFrame, out_path: str) -> DataFrame:
     """Roll csv documents up per symbol and date; index one document per symbol.
 
@@ -567,6 +603,14 @@ _DOC_TYPED = ", ".join(
 )
 CSV_DOCS_DECODE_DUCKDB = f"SELECT doc_id, {_DOC_TYPED} FROM search_docs WHERE index_name = 'csv'"
 
+_MIRRORED = [n for n in ITEM_STOCK_ATTRIBUTES if n != "id"]
+MIRROR_ACTIONS_DUCKDB = f"""WITH {_ITEMS_CTE}, i AS (SELECT DISTINCT {_ITEM_TYPED} FROM items), d AS ({CSV_DOCS_DECODE_DUCKDB})
+SELECT coalesce(i.id, d.doc_id) AS id,
+  CASE WHEN d.doc_id IS NULL THEN 'add' WHEN i.id IS NULL THEN 'delete'
+       WHEN {" OR ".join(f"i.{n} IS DISTINCT FROM d.{n}" for n in _MIRRORED)} THEN 'replace' ELSE 'keep' END AS action,
+  {", ".join(f"i.{n}" for n in _MIRRORED)}
+FROM i FULL JOIN d ON i.id = d.doc_id"""
+
 ROLLUP_PER_SYMBOL_DUCKDB = f"""
 WITH d AS (SELECT {_DOC_TYPED} FROM search_docs WHERE index_name = 'csv'),
 r AS (SELECT stock_symbol, date, avg(stock_price_open) AS avg_stock_price_open, sum(stock_volume) AS total_stock_volume
