@@ -137,8 +137,8 @@ def run_log_ingest(lines: DataFrame, out_path: str, ledger_path: str, checkpoint
             recs = recs.join(known.select("log_file", "line_no"), ["log_file", "line_no"], "left_anti")
         day = utc_day(F.try_to_timestamp(F.concat(F.trim(F.col("date")), F.lit(" +00:00")), F.lit("yyyy-MM-dd xxx")))
         table = recs.select("log_file", "line_no", day.alias("day"), "client_ip", "uri_stem", "status", "value", "hour").persist()
-        table.drop("hour").write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/batch={batch_id}")
-        table.select("log_file", "line_no", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{ledger_path}/batch={batch_id}")
+        table.drop("hour").hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/batch={batch_id}")
+        table.select("log_file", "line_no", "hour").hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{ledger_path}/batch={batch_id}")
         table.unpersist()
 
     run_available(lines.writeStream.foreachBatch(put).option("checkpointLocation", checkpoint))
