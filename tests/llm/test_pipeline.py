@@ -37,7 +37,9 @@ def test_any_columns_and_rows_pass(spark):
         found = kept.collect()
         assert all(tuple(r)[5:] == tuple(f"{n}-{r.doc_id}" for n in names) for r in found)
         assert {r.doc_id for r in found} == ({1, None, 5} if start is docs else set())
-        assert corpus_pipeline.STAGES[-1][1](spark, kept, "").count() == len(found)
+        pieces = corpus_pipeline.STAGES[-1][1](spark, kept, "").collect()
+        whole = [p.doc_tokens for p in pieces if p.start == 0]  # a document may be cut into several pieces
+        assert len(whole) == len(found) and sum(p.length for p in pieces) == sum(whole)
 
 
 def test_whole_run(spark, small):
