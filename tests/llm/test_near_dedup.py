@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tradewind.llm import near_dedup
 from tradewind.llm.components import connected_components
@@ -101,6 +103,40 @@ def test_differences_find_every_link():
     assert checked > 300
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    docs = spark.range(0, 25_000, numPartitions=3).selectExpr("id AS doc", "concat('a b c ', id % 5000, ' ', id) AS text")
+    counts = near_dedup._shingle_counts(docs, 4)
+    assert counts.sum() == 50_000
+    codes = near_dedup._sets(pa.array([f"a b c {i}" for i in range(5000)]), 4)
+    assert near_dedup._times(np.concatenate(codes), near_dedup._ranges(counts)).min() >= 5
+
+
+def test_linked_sets_share_enough_of_their_rarest(spark):
+    rng = np.random.default_rng(8)
+    ranges = (np.arange(0, 2000, 7, dtype=np.uint64), rng.integers(0, 50, 286))
+    found = []
+    for percent in (5, 50, 80, 95) * 200:
+        x = np.sort(rng.choice(2000, rng.integers(1, 400), replace=False).astype(np.uint64))
+        y = np.setxor1d(x, rng.choice(2000, rng.integers(0, 1 + len(x) // 4), replace=False).astype(np.uint64))
+        shared = len(np.intersect1d(x, y))
+        if shared and 100 * shared >= percent * (len(x) + len(y) - shared):
+            own = [near_dedup.rarest(np.zeros(len(s), np.int64), s, percent, ranges)[1] for s in (x, y)]
+            found.append((percent, min(len(x), len(y)), max(len(x), len(y)), len(np.intersect1d(*own))))
+    assert len(found) > 300
+    sizes = spark.createDataFrame(found, "percent int, small int, large int, shared int")
+    for percent in (5, 50, 80, 95):
+        some = sizes.where(F.col("percent") == percent)
+        assert some.where(F.col("shared") < near_dedup.least_shared(F.col("small"), percent)).count() == 0
+        assert some.where(F.col("shared") < near_dedup.least_shared(F.col("large") * percent / 100, percent)).count() == 0
+
+
+def test_texts_with_only_a_phrase_in_common_are_left_out(spark):
+    # Texts 0 to 199 share 3 shingles of 400 with others, too few for a link; 500 and 501 share 50.
+    rows = [(i, 400, code) for i in range(200) for code in range(3)] + [(i, 400, code) for i in (500, 501) for code in range(50)]
+    shared = near_dedup._with_source(spark.createDataFrame(rows, "doc long, n_shingles long, code long"), 80)
+    assert {r.doc for r in shared.collect()} == {500, 501}
+
+
 def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "other")], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 3

@@ -14,14 +14,18 @@ whole signature is the most frequent there.  That makes a few candidates for eac
 and tree, never all pairs of a group.
 
 A text that is more similar to one text than to all others may not stand next to it.  So
-every set's rarest shingles are compared too, as many as leave fewer than a link needs: two
-linked sets always share one of them.  The text that shares the most stands for the source
-of its copies and is a candidate for each text that has such a shingle in common with it.
+every set's rarest shingles are compared too, more of them than a linked set can lack: two
+linked sets always share ``least_shared`` of them.  A text that shares fewer with all others
+together is linked with nothing and is left out from there on.  The text that shares the most
+stands for the source of its copies and is a candidate for each text that has such a shingle
+in common with it.
 Once these links are known, texts of different groups that share one of the rarest shingles
 are left.  Where few texts share it, all pairs are candidates.  Where many do, they are mostly
 copies of one source that are too far from it and from each other, and their pairs would be
 too many.  Two such copies are linked only if they differ from the source in the same way, so
-they are joined by their rarest differences from it.  This leaves out no link between groups.
+they are joined by their rarest differences from it.  Sources with which a text has only a few
+shingles in common are passed over, as long as a link must show elsewhere.  This leaves out no
+link between groups.
 
 Candidates that their signatures show to be far apart are dropped, at ``SLACK`` below the
 limit, four standard errors, and in the last step at ``WIDE_SLACK``, which a linked pair
@@ -38,7 +42,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import connected_components
@@ -48,8 +52,10 @@ from tradewind.sources.tables import read_table
 
 TREES, DEPTH, LEAST_DEPTH = 24, 8, 2
 SLACK, WIDE_SLACK = 0.12, 0.25
-#: Which shingles are rare is judged by about so many texts; so many frequent ones are told apart.
-SAMPLE, FREQUENT = 10_000, 1 << 17
+#: Shingles are counted in up to 2**19 ranges of their hashes, which tasks hand on in pages.
+MOST_BITS, PAGE = 19, 1 << 12
+#: One more shingle of a set is compared for each so many that a link needs.
+SPARE = 16
 #: Texts with a shingle in common that are compared with each other one by one.
 FEW = 100
 _DIFFERENCE = "difference long, doc long, left long, probe boolean, far boolean, weight long, room long"
@@ -80,50 +86,65 @@ def _numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return _column(batch, name).to_numpy(zero_copy_only=False)
 
 
-def _count_shingles(shingle: int) -> Callable:
+def _count_shingles(shingle: int, bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for texts in text_slices(_column(batch, "text")):
-                code, n = np.unique(shingle_sets(texts, shingle)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], names=["code", "n"])
+                n += np.bincount((shingle_sets(texts, shingle)[1] >> np.uint64(64 - bits)).astype(np.int64), minlength=len(n))
+        pages = [page.astype(np.int32).tobytes() for page in n.reshape(-1, PAGE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(pages)), pa.int32()), pa.array(pages, pa.binary())], names=["page", "n"])
 
     return run
 
 
-def _frequent_shingles(texts: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of shingles that several texts of a sample have, and in how many they stand."""
-    share = max(1, texts.count() // SAMPLE)
-    some = texts.where(F.pmod(F.xxhash64("doc"), F.lit(share)) == 0).select("text")
-    counts = some.mapInArrow(_count_shingles(shingle), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    found = counts.where("n > 1").orderBy(F.desc("n"), "code").limit(FREQUENT).toArrow()
-    code, n = found.column("code").to_numpy().view(np.uint64), found.column("n").to_numpy()
-    order = np.argsort(code)
-    return code[order], n[order]
+def _add_pages(pages: pa.Table) -> pa.Table:
+    n = sum(np.frombuffer(page.as_buffer(), np.int32).astype(np.int64) for page in pages.column("n"))
+    return pa.table({"page": pages.column("page")[:1], "n": pa.array([np.minimum(n, (1 << 31) - 1).astype(np.int32).tobytes()], pa.binary())})
+
+
+def _shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
+    """How many shingles all texts have in each of equal ranges of hashes."""
+    bits = min(MOST_BITS, max(PAGE.bit_length() - 1, (4 * texts.count()).bit_length()))
+    pages = texts.select("text").mapInArrow(_count_shingles(shingle, bits), "page int, n binary")
+    found = pages.groupBy("page").applyInArrow(_add_pages, "page int, n binary").collect()
+    n = np.zeros(1 << bits, np.int32).reshape(-1, PAGE)
+    for page, counts in found:
+        n[page] = np.frombuffer(counts, np.int32)
+    return n.ravel()
+
+
+def _ranges(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first hash of each range, and the range's count."""
+    return np.arange(len(counts), dtype=np.uint64) << np.uint64(65 - len(counts).bit_length()), counts
 
 
 def _times(code: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """In how many texts of the sample each shingle stands; 0 for rare ones."""
-    if not len(frequent[0]):
-        return np.zeros(len(code), np.int64)
-    place = np.minimum(np.searchsorted(frequent[0], code), len(frequent[0]) - 1)
-    return np.where(frequent[0][place] == code, frequent[1][place], 0)
+    """How often shingles with hashes in the same range stand in all texts: much for frequent ones."""
+    return frequent[1][np.searchsorted(frequent[0], code, side="right") - 1].astype(np.int64)
+
+
+def least_shared(size: Column, percent: int) -> Column:
+    """How many of their ``rarest`` shingles two linked sets share at least, if the smaller one has ``size`` shingles."""
+    return F.floor(size * percent / (100 * SPARE)) + 1
 
 
 def rarest(document: np.ndarray, code: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The first shingles of each set, from rare to frequent: one more than a linked set can lack."""
+    """The first shingles of each set, from rare to frequent: ``least_shared`` more than a linked set can lack."""
     often = _times(code, frequent)
     order = np.argsort((document.astype(np.int64) << 32) + often, kind="stable")
     first = np.flatnonzero(np.diff(document, prepend=-1))
     size = np.diff(np.append(first, len(code)))
-    enough = size - (percent * size + 99) // 100 + 1
+    enough = size - (percent * size + 99) // 100 + 1 + percent * size // (100 * SPARE)
     own = order[np.arange(len(code)) - np.repeat(first, size) < np.repeat(enough, size)]
     return document[own], code[own]
 
 
-def _sign(shingle: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Callable:
+def _sign(shingle: int, percent: int, counts: np.ndarray) -> Callable:
     """Size, identity, signatures and rarest shingles of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _ranges(counts)
         for batch in batches:
             size, node = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             signature = np.zeros((batch.num_rows, TREES * DEPTH), ">u2")
@@ -256,9 +277,10 @@ def differences(x: np.ndarray, source: np.ndarray, percent: int, frequent: tuple
     return own, probe, far, weight, room
 
 
-def _differ(shingle: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Callable:
+def _differ(shingle: int, percent: int, counts: np.ndarray) -> Callable:
     """What sets each text (a) apart from its source (b): hashes of source and shingle, and how many are ``left`` from there on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _ranges(counts)
         for batch in batches:
             for row in range(0, batch.num_rows, 500):
                 part, found = batch.slice(row, 500), []
@@ -289,11 +311,16 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return _both_sides(pairs, texts.join(ends, "doc", "left_semi"), "text")
 
 
-def _with_source(shared: DataFrame) -> DataFrame:
-    """For every shingle that texts have in common, ``source``: the one of them that shares the largest part of its shingles with others."""
-    degree = shared.groupBy("doc").agg((F.count("*") / F.first("n_shingles")).alias("n"))
-    source = shared.join(degree, "doc").groupBy("code").agg(F.max(F.struct("n", "doc"))["doc"].alias("source"))
-    return shared.join(source, "code")
+def _with_source(shared: DataFrame, percent: int) -> DataFrame:
+    """For every shingle that texts have in common, ``source``: the one of them that shares the largest part of its shingles with others.
+
+    Texts that share too few to be linked with any other are left out.
+    """
+    degree = shared.groupBy("doc").agg(F.count("*").alias("n"), F.min("n_shingles").alias("size"))
+    degree = degree.where(F.col("n") >= least_shared(F.col("size") * percent / 100, percent)).select("doc", (F.col("n") / F.col("size")).alias("n"))
+    shared = shared.join(degree, "doc")
+    source = shared.groupBy("code").agg(F.max(F.struct("n", "doc"))["doc"].alias("source"))
+    return shared.drop("n").join(source, "code")
 
 
 def _source_pairs(shared: DataFrame) -> DataFrame:
@@ -309,12 +336,29 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _few_pairs(own: DataFrame, percent: int) -> DataFrame:
-    """All pairs from different groups that share a shingle of few texts and are not too unequal in size."""
+    """All pairs from different groups that share enough shingles of few texts and are not too unequal in size.
+
+    Half of what a link needs is enough, as ``_crowded`` passes over less than the other half.
+    """
     own = own.where(F.col("texts") <= FEW)
     a, b = (own.select("code", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "n_shingles", "component")]) for side in "ab")
     alike = [F.col(f"n_shingles_{x}") * 100 >= F.col(f"n_shingles_{y}") * percent for x, y in ("ab", "ba")]
     pairs = a.join(b, "code").where((F.col("doc_a") < F.col("doc_b")) & (F.col("component_a") != F.col("component_b")) & alike[0] & alike[1])
-    return pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    shared = pairs.groupBy(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).agg(
+        F.count("*").alias("n"), F.min(F.least("n_shingles_a", "n_shingles_b")).alias("size"))
+    return shared.where(2 * F.col("n") > least_shared(F.col("size"), percent)).select("a", "b")
+
+
+def _crowded(own: DataFrame, percent: int) -> DataFrame:
+    """Each text (a) with the sources (b) of its shingles that many texts share.
+
+    Sources of the fewest shingles are passed over, up to a quarter of what a link needs: two
+    linked texts pass over less than half of what they share.
+    """
+    each = own.where(F.col("texts") > FEW).groupBy("doc", "source").agg(F.count("*").alias("n"), F.min("n_shingles").alias("size"))
+    passed = F.sum("n").over(Window.partitionBy("doc").orderBy("n", "source"))
+    each = each.withColumn("passed", passed).where(4 * F.col("passed") > least_shared(F.col("size") * percent / 100, percent) - 1)
+    return each.where("doc != source").select(F.col("doc").alias("a"), F.col("source").alias("b"))
 
 
 def _pairs_by_difference(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -334,35 +378,37 @@ def _pairs_by_difference(differences: DataFrame, groups: DataFrame, percent: int
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """``id_col``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` for every document."""
     texts = docs.select(row_key(id_col, text_col)[0], F.col(text_col).alias("text"))
-    frequent = _frequent_shingles(texts, shingle)
-    sign = _sign(shingle, percent, frequent)
+    counts = _shingle_counts(texts, shingle)
+    sign = _sign(shingle, percent, counts)
     signed = stage(texts.mapInArrow(sign, "doc long, n_shingles long, node long, signature binary, rare array<bigint>"), "signatures")
     # Equal sets have equal signatures and shingles, so any of them will do.
-    nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("doc"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "rare")])
-    nodes = stage(nodes, "nodes")
+    member = stage(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("first")), "nodes")
+    copies = signed.select("doc", "node").join(member, "node").where("doc != first").select("doc", "node")
+    nodes = signed.where("n_shingles > 0").join(stage(copies.distinct(), "copies"), ["doc", "node"], "left_anti")
 
     def confirmed(pairs: DataFrame, slack: float) -> DataFrame:
-        near = _both_sides(pairs, nodes.select("doc", "signature"), "signature").mapInArrow(_promising(percent / 100 - slack), "a long, b long")
+        near = _both_sides(pairs, nodes, "signature").mapInArrow(_promising(percent / 100 - slack), "a long, b long")
         near = stage(near, "candidates")
         return stage(_with_texts(near, texts).mapInArrow(_confirm(shingle, percent), "a long, b long"), "links")
 
     shared = nodes.select("doc", "n_shingles", F.explode("rare").alias("code"))
     shared = shared.withColumn("texts", F.count("*").over(Window.partitionBy("code"))).where("texts > 1").drop("texts")
-    shared = stage(_with_source(stage(shared, "shared_shingles")), "shingle_sources")
-    planted = nodes.select("doc", "signature").mapInArrow(_plant, "tree byte, high long, low long, doc long")
+    shared = stage(_with_source(stage(shared, "shared_shingles"), percent), "shingle_sources")
+    sharing = stage(shared.select("doc").distinct(), "sharing")
+    nodes = stage(nodes.select("doc", "signature").join(sharing, "doc", "left_semi"), "sharing_signatures")
+    planted = nodes.mapInArrow(_plant, "tree byte, high long, low long, doc long")
     order = ["tree", "high", "low", "doc"]
     pairs = planted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
     links = confirmed(pairs.union(_source_pairs(shared)).distinct(), SLACK)
     groups = connected_components(links)
     between = stage(_between_groups(shared, groups), "between_groups")
-    crowded = between.where(F.col("texts") > FEW).select("source", "doc").distinct().where("doc != source")
-    crowded = stage(crowded.select(F.col("doc").alias("a"), F.col("source").alias("b")), "sources")
-    differences = _with_texts(crowded, texts).mapInArrow(_differ(shingle, percent, frequent), _DIFFERENCE)
-    pairs = _few_pairs(between, percent).union(_source_pairs(between)).union(_pairs_by_difference(stage(differences, "differences"), groups, percent))
+    crowded = stage(_crowded(between, percent), "sources")
+    differences = _with_texts(crowded, texts).mapInArrow(_differ(shingle, percent, counts), _DIFFERENCE)
+    pairs = _few_pairs(between, percent).union(crowded.select(F.least("a", "b"), F.greatest("a", "b"))).union(_pairs_by_difference(stage(differences, "differences"), groups, percent))
     more = confirmed(pairs.distinct(), WIDE_SLACK)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
-    member = nodes.join(groups, F.col("doc") == F.col("id"), "left").select("node", F.coalesce("component", "doc").alias("component"))
+    member = member.join(groups, F.col("first") == F.col("id"), "left").select("node", F.coalesce("component", "first").alias("component"))
     found = signed.select("doc", "n_shingles", "node").join(member, "node", "left")
     group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc"))
     found = found.select("doc", "n_shingles", group.alias("component"), (group == F.col("doc")).alias("kept"))
