@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm import near_dedup, packing, personal_data, quality_rules, substring_dedup
+from tradewind.llm.key_filter import not_among
 from tradewind.llm.staging import stage
 from tradewind.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = near_dedup.near_duplicate_groups(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return not_among(docs, stage(groups.where(~F.col("kept")).select("doc_id"), "near_copies"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

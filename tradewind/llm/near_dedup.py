@@ -46,6 +46,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import connected_components
+from tradewind.llm.key_filter import likely_among, not_among
 from tradewind.llm.rolling import TextSlice, gram_hash, mix, prefix_sums, span_hash, starts_inside, text_slices
 from tradewind.llm.staging import original_id, row_key, stage
 from tradewind.sources.tables import read_table
@@ -308,7 +309,7 @@ def _both_sides(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs``, a stored table, with both texts.  Other texts are left out first, so that few pairs shuffle few texts."""
     ends = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "ends")
-    return _both_sides(pairs, texts.join(ends, "doc", "left_semi"), "text")
+    return _both_sides(pairs, likely_among(texts, ends), "text")
 
 
 def _with_source(shared: DataFrame, percent: int) -> DataFrame:
@@ -384,7 +385,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Equal sets have equal signatures and shingles, so any of them will do.
     member = stage(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("first")), "nodes")
     copies = signed.select("doc", "node").join(member, "node").where("doc != first").select("doc", "node")
-    nodes = signed.where("n_shingles > 0").join(stage(copies.distinct(), "copies"), ["doc", "node"], "left_anti")
+    nodes = not_among(signed.where("n_shingles > 0"), stage(copies.distinct(), "copies"))
 
     def confirmed(pairs: DataFrame, slack: float) -> DataFrame:
         near = _both_sides(pairs, nodes, "signature").mapInArrow(_promising(percent / 100 - slack), "a long, b long")
@@ -395,7 +396,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = shared.withColumn("texts", F.count("*").over(Window.partitionBy("code"))).where("texts > 1").drop("texts")
     shared = stage(_with_source(stage(shared, "shared_shingles"), percent), "shingle_sources")
     sharing = stage(shared.select("doc").distinct(), "sharing")
-    nodes = stage(nodes.select("doc", "signature").join(sharing, "doc", "left_semi"), "sharing_signatures")
+    nodes = stage(likely_among(nodes, sharing).select("doc", "signature").join(sharing, "doc", "left_semi"), "sharing_signatures")
     planted = nodes.mapInArrow(_plant, "tree byte, high long, low long, doc long")
     order = ["tree", "high", "low", "doc"]
     pairs = planted.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
