@@ -3,6 +3,8 @@
 import itertools
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -68,3 +70,22 @@ def test_plan_is_the_cheapest():
 
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path()).count() == 0
+
+
+def test_tokenizer_starts_no_threads():
+    """Each thread would keep memory of its own in every worker process."""
+    script = """
+import os, sys
+import pyarrow as pa
+from tradewind.llm.packing import WordTokens
+from tradewind.llm.rolling import text_slices
+tokens = WordTokens(sys.argv[1])
+before = len(os.listdir("/proc/self/task"))
+for texts in text_slices(pa.array([" ".join(f"w{i}" for i in range(20000))])):
+    assert sum(len(ids) for ids, _ in tokens.encode(texts)) > 20000
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    env["PYTHONPATH"] = os.pathsep.join(p for p in sys.path if p)
+    found = subprocess.run([sys.executable, "-c", script, tokenizer_path()], env=env, capture_output=True, text=True, check=True)
+    assert int(found.stdout) == 0

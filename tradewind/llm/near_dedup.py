@@ -57,6 +57,8 @@ SLACK, WIDE_SLACK = 0.12, 0.25
 MOST_BITS, PAGE = 19, 1 << 12
 #: One more shingle of a set is compared for each so many that a link needs.
 SPARE = 16
+#: Bytes of text whose shingles are worked out together.
+BLOCK_BYTES = 1 << 18
 #: Texts with a shingle in common that are compared with each other one by one.
 FEW = 100
 _DIFFERENCE = "difference long, doc long, left long, probe boolean, far boolean, weight long, room long"
@@ -91,7 +93,7 @@ def _count_shingles(shingle: int, bits: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(1 << bits, np.int64)
         for batch in batches:
-            for texts in text_slices(_column(batch, "text")):
+            for texts in text_slices(_column(batch, "text"), BLOCK_BYTES):
                 n += np.bincount((shingle_sets(texts, shingle)[1] >> np.uint64(64 - bits)).astype(np.int64), minlength=len(n))
         pages = [page.astype(np.int32).tobytes() for page in n.reshape(-1, PAGE)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(pages)), pa.int32()), pa.array(pages, pa.binary())], names=["page", "n"])
@@ -150,7 +152,7 @@ def _sign(shingle: int, percent: int, counts: np.ndarray) -> Callable:
             size, node = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             signature = np.zeros((batch.num_rows, TREES * DEPTH), ">u2")
             rare, n_rare = [np.zeros(0, np.uint64)], np.zeros(batch.num_rows, np.int64)
-            for texts in text_slices(_column(batch, "text")):
+            for texts in text_slices(_column(batch, "text"), BLOCK_BYTES):
                 document, code = shingle_sets(texts, shingle)
                 if not len(code):
                     continue
@@ -227,7 +229,7 @@ def _promising(least: float) -> Callable:
 def _sets(column: pa.Array, shingle: int) -> list[np.ndarray]:
     """Each text's shingles, sorted."""
     out = []
-    for texts in text_slices(column):
+    for texts in text_slices(column, BLOCK_BYTES):
         document, code = shingle_sets(texts, shingle)
         out += np.split(code, np.searchsorted(document, np.arange(1, texts.size)))
     return out

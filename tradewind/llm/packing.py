@@ -53,6 +53,8 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Each thread of the tokenizer's keeps memory of its own, and a task has one core anyway.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.between = self.tokenizer.token_to_id(BETWEEN.decode())
         self.known = WordIds(self._encode_words)

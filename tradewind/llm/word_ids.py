@@ -22,7 +22,7 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.words, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,11 +40,9 @@ class WordIds:
         if len(new):
             ids, sizes = self.encode(data, start[some[new]], end[some[new]])
             first = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-            every = np.concatenate([self.words, distinct[new]])
-            order = np.argsort(every, kind="stable")
-            self.words, self.first = every[order], np.concatenate([self.first, first])[order]
-            self.size = np.concatenate([self.size, sizes])[order]
+            self.ids = np.concatenate([self.ids, ids.astype(np.uint32, copy=False)])
+            at = np.searchsorted(self.words, distinct[new])
+            self.words, self.first, self.size = (np.insert(*c) for c in ((self.words, at, distinct[new]), (self.first, at, first), (self.size, at, sizes)))
         place = self._places(distinct)[0][code]
         size, total = self.size[place], np.zeros(len(place) + 1, np.int64)
         np.cumsum(size, out=total[1:])
